@@ -100,8 +100,12 @@ def daily_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def historic_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct history rows up to the cutoff, read in parallel ranges and staged."""
-    source = _ranged_source(spark, tables_dir)
+    """Distinct history rows up to the cutoff, read in parallel splits and staged.
+
+    A Parquet source is read as disjoint file splits in parallel; a database source
+    would be read as disjoint ranges (``sources.jdbc.read_source_ranges``).
+    """
+    source = _events(spark, tables_dir, "store_events")
     staging = _staging(spark, "historic-extract")
     return staging.stage_extract(ex.historic_extract(source, RUN_DATE))
 
@@ -198,7 +202,7 @@ def historic_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warehouse core table after the historic load replaced it."""
     warehouse = _seeded_warehouse(spark, tables_dir, "historic-load")
     staging = _staging(spark, "historic-load")
-    staging.stage_all(ex.historic_extract(_ranged_source(spark, tables_dir), RUN_DATE))
+    staging.stage_all(ex.historic_extract(_events(spark, tables_dir, "store_events"), RUN_DATE))
     load_historic(warehouse, staging)
     return warehouse.read("core_data")
 
@@ -213,10 +217,10 @@ def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def historic_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The historic job for the run date, reading the history in parallel ranges."""
+    """The historic job for the run date, reading the history in parallel splits."""
     root = new_run_dir(spark, "historic-run")
     warehouse = Warehouse(spark, root + "/warehouse")
-    return run_historic(spark, _ranged_source(spark, tables_dir), warehouse, root + "/staging", RUN_DATE)
+    return run_historic(spark, _events(spark, tables_dir, "store_events"), warehouse, root + "/staging", RUN_DATE)
 
 
 def daily_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.predicates import blank_to_null
-from eventloom.operators import analytics, approx, quality
+from eventloom.operators import analytics, approx, graph, itemsets, quality
 from eventloom.operators.transforms import core_events
 from eventloom.plans.etl import RUN_DATE
 from eventloom.plans.workspace import ensure_utc
@@ -144,3 +144,13 @@ def approx_distinct_sessions_by_brand(spark: SparkSession, tables_dir: str) -> D
     """Estimated distinct sessions per brand."""
     return approx.approx_distinct_sessions_by_brand(_history(spark, tables_dir))
 
+
+
+def coview_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products grouped into clusters linked by being viewed in the same session."""
+    return graph.coview_components(_history(spark, tables_dir))
+
+
+def session_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs carted together in at least 2 baskets and 0.05 % of all baskets."""
+    return itemsets.frequent_pairs(_history(spark, tables_dir))

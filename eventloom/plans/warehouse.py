@@ -63,7 +63,9 @@ class Warehouse:
         obs = Observation(f"rows_{table}")
         df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if self.is_dated(table):
-            df = df.withColumn(DATE_PARTITION, utc_date(F.col("event_time")))
+            # Rebalancing by date lets adaptive execution cut a busy date into several
+            # files and merge quiet ones, instead of one file per date and task.
+            df = df.withColumn(DATE_PARTITION, utc_date(F.col("event_time"))).hint("rebalance", DATE_PARTITION)
             df.write.mode(mode).partitionBy(DATE_PARTITION).parquet(self.path(table))
         else:
             df.write.mode(mode).parquet(self.path(table))
