@@ -1,0 +1,27 @@
+"""Dense integer ids for large id columns, assigned without a single-task sort."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def dense_index(df: DataFrame, col: str, out: str) -> DataFrame:
+    """(``col``, ``out``): each distinct non-NULL value of ``col`` with an id 0..n-1.
+
+    Values are numbered inside each partition, and each partition's offset comes from a
+    running total over the per-partition counts, a table with one row per partition.
+    The distinct values are checkpointed first so that both uses see the same partitions.
+    """
+    values = (
+        df.where(F.col(col).isNotNull())
+        .select(col)
+        .distinct()
+        .withColumn("__part", F.spark_partition_id())
+        .checkpoint()
+    )
+    local = values.withColumn("__pos", F.row_number().over(Window.partitionBy("__part").orderBy(col)) - F.lit(1))
+    sizes = values.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.withColumn(
+        "__offset",
+        F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).drop("__n")
+    return local.join(F.broadcast(offsets), "__part").select(col, (F.col("__pos") + F.col("__offset")).cast("int").alias(out))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.predicates import blank_to_null
-from eventloom.operators import analytics, approx, graph, itemsets, quality
+from eventloom.operators import analytics, approx, category_inference, graph, itemsets, learning, quality
 from eventloom.operators.transforms import core_events
 from eventloom.plans.etl import RUN_DATE
 from eventloom.plans.workspace import ensure_utc
@@ -154,3 +154,23 @@ def coview_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product pairs carted together in at least 2 baskets and 0.05 % of all baskets."""
     return itemsets.frequent_pairs(_history(spark, tables_dir))
+
+
+def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shoppers clustered into segments by activity, spend and category mix."""
+    return learning.user_segments(_distinct_history(spark, tables_dir))
+
+
+def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase probability of each session of the last week before the run date."""
+    return learning.purchase_propensity(_distinct_history(spark, tables_dir), RUN_DATE)
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten recommended products per user from implicit feedback."""
+    return learning.recommend_products(_distinct_history(spark, tables_dir))
+
+
+def missing_category_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A predicted category path for products that never carry one."""
+    return category_inference.infer_missing_categories(_distinct_history(spark, tables_dir))
