@@ -61,6 +61,7 @@ class Warehouse:
         columns = WAREHOUSE_SCHEMAS[table].fieldNames()
         df = align_columns(df, columns)
         obs = Observation(f"rows_{table}")
+        plain = df
         df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if self.is_dated(table):
             # Rebalancing by date lets adaptive execution cut a busy date into several
@@ -69,7 +70,11 @@ class Warehouse:
             df.write.mode(mode).partitionBy(DATE_PARTITION).parquet(self.path(table))
         else:
             df.write.mode(mode).parquet(self.path(table))
-        return int(obs.get["rows"])
+        try:
+            return int(obs.get["rows"])
+        except Exception:
+            # A plan without partitions (an empty local batch) reports no metrics.
+            return plain.count()
 
     def merge(self, table: str, batch: DataFrame) -> LoadResult:
         """Append the distinct batch rows that the table does not hold yet.

@@ -6,39 +6,37 @@ from pyspark.sql import types as T
 
 from eventloom.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
-# Options under which every value survives a CSV write and read: NULL is written as \N so
-# that empty strings stay empty, quotes are escaped by doubling, white space is kept,
-# timestamps keep six fractional digits and records may span lines.
-LOSSLESS_CSV_OPTIONS = {
+# Options under which every value survives a CSV write and read. A NULL is written as an
+# empty unquoted field and an empty string as "" (Spark's defaults); quotes are escaped by
+# doubling; white space is kept; timestamps keep six fractional digits and their offset.
+_COMMON_CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "\\N",
-    "emptyValue": "",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "nanValue": "NaN",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
-    "multiLine": "true",
-    "mode": "FAILFAST",
 }
+# On reading, the parser marks an empty unquoted field with this control character, which
+# Spark then reads as NULL; a quoted "" stays an empty string. Records may span lines.
+_READ_CSV_OPTIONS = {**_COMMON_CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true", "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as a headered CSV dataset that ``read_csv`` reads back unchanged."""
-    writer = df.write.mode(mode)
-    for k, v in LOSSLESS_CSV_OPTIONS.items():
-        if k not in ("multiLine", "mode"):
-            writer = writer.option(k, v)
-    writer.csv(path)
+    df.write.mode(mode).options(**_COMMON_CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
-    """Read a dataset written by ``write_csv`` with a declared schema, no inference."""
-    return spark.read.schema(schema).options(**LOSSLESS_CSV_OPTIONS).csv(path)
+    """Read a dataset written by ``write_csv`` with a declared schema, no inference.
+
+    ``multiLine`` lets a quoted value hold line breaks; such files are read whole by one
+    task each, so write them as many moderate files rather than one large one.
+    """
+    return spark.read.schema(schema).options(**_READ_CSV_OPTIONS).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
