@@ -29,18 +29,21 @@ def narrow_to_batch_dates(stored: DataFrame, batch: DataFrame, time_col: str = "
     """Stored rows on the UTC dates that the batch holds, NULL times counting as one date.
 
     Equal rows share their time, so only these stored rows can match a batch row. The
-    batch's date list has one row per calendar day it spans, so it is broadcast; the
-    stored side is then filtered before any shuffle. When ``stored`` is partitioned by
-    ``event_date`` the semi join on that column lets dynamic partition pruning skip the
-    other dates' files altogether.
+    batch's date list has one row per calendar day it spans, so it is broadcast and the
+    stored side is filtered before any shuffle. When ``stored`` is partitioned by
+    ``event_date``, the plain equality on that column lets dynamic partition pruning skip
+    the other dates' files, and rows without a time come from the NULL partition only.
     """
     dates = batch.select(utc_date(F.col(time_col)).alias("__batch_date")).distinct()
     if DATE_PARTITION in stored.columns:
         stored_date = F.col(DATE_PARTITION)
     else:
         stored_date = utc_date(F.col(time_col))
-    cond = stored_date.eqNullSafe(F.col("__batch_date"))
-    return stored.join(F.broadcast(dates), cond, "left_semi")
+    dated = stored.join(F.broadcast(dates.where(F.col("__batch_date").isNotNull())), stored_date == F.col("__batch_date"), "left_semi")
+    undated = stored.where(stored_date.isNull()).join(
+        F.broadcast(dates.where(F.col("__batch_date").isNull())), stored_date.eqNullSafe(F.col("__batch_date")), "left_semi"
+    )
+    return dated.unionByName(undated)
 
 
 def rows_not_stored(batch: DataFrame, stored: DataFrame, time_col: str | None = "event_time") -> DataFrame:
