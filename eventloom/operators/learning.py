@@ -73,7 +73,9 @@ def user_segments(events: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
 
     Returns ``user_id``, ``segment`` and the main features, so segments can be read.
     """
-    features = user_features(events)
+    # Fitting and scoring read the features several times; checkpointing them to the
+    # shared folder computes the aggregate once.
+    features = user_features(events).checkpoint()
     inputs = [c for c in features.columns if c.startswith("log_") or c.startswith("cat_")]
     pipeline = Pipeline(
         stages=[
@@ -145,7 +147,7 @@ def purchase_propensity(events: DataFrame, as_of: date, recent_days: int = 7) ->
     """
     split = datetime.combine(as_of - timedelta(days=recent_days), time(0), tzinfo=timezone.utc)
     end = datetime.combine(as_of, time(0), tzinfo=timezone.utc)
-    sessions = _propensity_inputs(session_features(events)).where(F.col("session_start").isNotNull())
+    sessions = _propensity_inputs(session_features(events)).where(F.col("session_start").isNotNull()).checkpoint()
     train = sessions.where(F.col("session_start") < F.lit(split))
     recent = sessions.where((F.col("session_start") >= F.lit(split)) & (F.col("session_start") < F.lit(end)))
     pipeline = Pipeline(

@@ -49,9 +49,12 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 # One field of a staged extract line: a quoted field, which may hold commas and in which
-# \" stands for a quote, or an unquoted field without commas or quotes.
-_FIELD = r'(?:"((?:[^"\\]|\\"|\\(?!"))*)"|([^,"]*))'
+# \" stands for a quote, or an unquoted field without commas or quotes. The quantifiers
+# are possessive, so a malformed line fails in one pass instead of backtracking.
+_FIELD = r'(?:"(?:[^"\\]|\\"|\\(?!"))*+"|[^,"]*+)'
 _LINE = "^" + ",".join([_FIELD] * len(EVENT_COLUMNS)) + "$"
+# The same field as a token that starts the line or follows a comma.
+_TOKEN = r"(?<=^|,)" + _FIELD
 
 # Patterns a field must match to convert: an ISO-8601 instant with a 'Z' suffix and up to
 # six fractional digits, a 64-bit integer, and a decimal number or NaN.
@@ -68,12 +71,12 @@ _TYPED = {
 }
 
 
-def _field(line: Column, i: int) -> Column:
-    """The text of field ``i`` (0-based) of a well-formed line, NULL when empty."""
-    quoted = F.regexp_extract(line, _LINE, 2 * i + 1)
-    plain = F.regexp_extract(line, _LINE, 2 * i + 2)
-    unescaped = F.regexp_replace(quoted, r'\\"', '"')
-    return F.nullif(F.when(quoted != F.lit(""), unescaped).otherwise(plain), F.lit(""))
+def _field_text(token: Column) -> Column:
+    """The text of one token: quotes removed and \" unescaped; NULL when empty."""
+    quoted = token.startswith('"')
+    inner = F.regexp_replace(token.substr(F.lit(2), F.length(token) - F.lit(2)), r'\\"', '"')
+    text = F.when(quoted, inner).otherwise(token)
+    return F.nullif(text, F.lit(""))
 
 
 def parse_staged_lines(staged_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -84,15 +87,31 @@ def parse_staged_lines(staged_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``line_no`` and the nine typed columns, one row per well-formed record, repeats kept.
     The quarantine holds ``object_name``, ``line_no`` and ``line`` of every line with a
     wrong field count, an unclosed quote or a value that does not convert to its type.
-    Parsing is a per-row regular expression: it runs inside Spark's generated code and
-    splits across tasks like the scan, with no Python.
+    Each line is checked by one regular expression and cut into tokens by another; the
+    rest is string functions, all inside Spark's generated code with no Python.
     """
     rows = staged_lines.where(F.col("line_no") > F.lit(0))
-    shaped = F.col("line").rlike(_LINE)
+    shaped = rows.select(
+        "object_name",
+        "line_no",
+        "line",
+        F.col("line").rlike(_LINE).alias("__shaped"),
+        F.regexp_extract_all(F.col("line"), F.lit(_TOKEN), 0).alias("__tokens"),
+    )
+    texts = shaped.select(
+        "object_name",
+        "line_no",
+        "line",
+        "__shaped",
+        *[
+            _field_text(F.get(F.col("__tokens"), i)).alias(name)
+            for i, name in enumerate(EVENT_COLUMNS)
+        ],
+    )
     values = []
-    good = shaped
-    for i, name in enumerate(EVENT_COLUMNS):
-        text = _field(F.col("line"), i)
+    good = F.col("__shaped")
+    for name in EVENT_COLUMNS:
+        text = F.col(name)
         if name in _TYPED:
             pattern, type_name = _TYPED[name]
             value = F.when(text.rlike(pattern), text.try_cast(type_name))
@@ -102,7 +121,11 @@ def parse_staged_lines(staged_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         else:
             value = text
         values.append(value.alias(name))
-    checked = rows.select("object_name", "line_no", "line", *values, F.coalesce(good, F.lit(False)).alias("__good"))
+    parsed = F.struct(*values, F.coalesce(good, F.lit(False)).alias("__good"))
+    # Unpacking the parsed struct through ``inline`` keeps the whole parse in one
+    # projection: the filters below stay above it instead of being pushed down with the
+    # parse expressions copied into them, so each line is parsed once.
+    checked = texts.select("object_name", "line_no", "line", F.inline(F.array(parsed)))
     events = checked.where("__good").select("object_name", "line_no", *EVENT_COLUMNS)
     quarantine = checked.where(~F.col("__good")).select("object_name", "line_no", "line")
     return events, quarantine
