@@ -11,7 +11,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.categories import category_levels
@@ -189,8 +189,8 @@ def implicit_feedback(events: DataFrame) -> DataFrame:
 def recommend_products(events: DataFrame, k: int = 10, rank: int = 8, seed: int = 7) -> DataFrame:
     """Top ``k`` products per user from implicit-feedback ALS.
 
-    Ids are mapped to dense integers for ALS and back. Products the user already bought
-    are not recommended. Returns ``user_id``, ``rank``, ``product_id`` and ``score``.
+    Ids are mapped to dense integers for ALS and back. Returns ``user_id``, ``rank``
+    (1 is the best), ``product_id`` and ``score``.
     """
     feedback = implicit_feedback(events)
     users = dense_index(feedback, "user_id", "u")
@@ -201,17 +201,12 @@ def recommend_products(events: DataFrame, k: int = 10, rank: int = 8, seed: int
         userCol="u", itemCol="p", ratingCol="strength", coldStartStrategy="drop", seed=seed,
     )
     model = als.fit(ratings)
-    bought = (
-        events.where(_is("purchase") & F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-        .select("user_id", "product_id")
-        .distinct()
-    )
-    recs = model.recommendForAllUsers(k + 20).select("u", F.posexplode("recommendations").alias("pos", "rec"))
-    scored = (
-        recs.select("u", "pos", F.col("rec.p").alias("p"), F.col("rec.rating").alias("score"))
+    # Spark ML scores users against items block by block and keeps a bounded top-k per
+    # block before merging, so no block ships more than k rows per user.
+    recs = model.recommendForAllUsers(k).select("u", F.posexplode("recommendations").alias("pos", "rec"))
+    ranked = (
+        recs.select("u", (F.col("pos") + F.lit(1)).alias("rank"), F.col("rec.p").alias("p"), F.col("rec.rating").alias("score"))
         .join(users, "u")
         .join(products, "p")
-        .join(bought, ["user_id", "product_id"], "left_anti")
     )
-    ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy("pos")))
     return ranked.where(F.col("rank") <= k).select("user_id", F.col("rank").cast("int").alias("rank"), "product_id", "score")

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from eventloom.operators.extract import historic_extract
 from eventloom.plans.staging import STAGED_SCHEMAS, Staging
 from eventloom.plans.warehouse import ML_TABLE, PUBLISHED_TABLES, Warehouse
+from eventloom.sources.snapshots import snapshot_path
 
 HISTORIC_RESULT_SCHEMA = T.StructType(
     [
@@ -33,16 +34,20 @@ def load_historic(warehouse: Warehouse, staging: Staging, tables: list[str] = PU
 
 
 def purge_staging(spark: SparkSession, staging: Staging) -> list[str]:
-    """Remove the staged tables this run wrote; returns the removed folders."""
+    """Remove the run date's part of each staged table, which this run wrote.
+
+    Other dates of the staged tables are left alone. Returns the removed folders.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     removed = []
     for table in STAGED_SCHEMAS:
-        path = jvm.org.apache.hadoop.fs.Path(staging.path(table))
+        folder = snapshot_path(staging.path(table), staging.run_date)
+        path = jvm.org.apache.hadoop.fs.Path(folder)
         fs = path.getFileSystem(conf)
         if fs.exists(path):
             fs.delete(path, True)
-            removed.append(staging.path(table))
+            removed.append(folder)
     return removed
 
 

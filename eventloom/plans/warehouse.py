@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventloom.functions.dates import utc_date
 from eventloom.operators.merge import DATE_PARTITION, align_columns, rows_not_stored
@@ -44,8 +45,6 @@ class Warehouse:
         """The stored table with its partition column, or None if it does not exist."""
         schema = WAREHOUSE_SCHEMAS[table]
         if self.is_dated(table):
-            from pyspark.sql import types as T
-
             schema = T.StructType(schema.fields + [T.StructField(DATE_PARTITION, T.DateType(), True)])
         return read_optional(self.spark, self.path(table), schema)
 
@@ -105,3 +104,32 @@ class Warehouse:
     def count(self, table: str) -> int | None:
         df = self.read_stored(table)
         return None if df is None else df.count()
+
+
+PUBLISH_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType(), False),
+        T.StructField("status", T.StringType(), False),
+        T.StructField("rows", T.LongType(), True),
+    ]
+)
+
+
+def publish_tables(warehouse: Warehouse, staging, mode: str, tables: list[str] = PUBLISHED_TABLES) -> DataFrame:
+    """Load each staged table of the run date into the warehouse under its own name.
+
+    ``mode`` is ``"merge"`` (append rows not stored yet) or ``"replace"``. A staged table
+    that is missing is reported as ``skipped``. Returns one row per table with its
+    ``status`` and the ``rows`` written.
+    """
+    if mode not in ("merge", "replace"):
+        raise ValueError(f"unknown load mode {mode!r}")
+    rows = []
+    for table in tables:
+        batch = staging.read_if_present(table)
+        if batch is None:
+            rows.append((table, "skipped", 0))
+            continue
+        result = warehouse.merge(table, batch) if mode == "merge" else warehouse.replace(table, batch)
+        rows.append((table, result.status, result.rows_added))
+    return warehouse.spark.createDataFrame(rows, PUBLISH_SCHEMA)

@@ -39,3 +39,27 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, inside the shared folder."""
     return f"{shared_dir(spark)}/eventloom-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_settings(shuffle_partitions: int = 4000) -> dict[str, str]:
+    """Session settings the jobs are designed for on a large cluster.
+
+    Adaptive execution coalesces small shuffle partitions, splits skewed join partitions
+    and lets the merge's date list prune partitions at run time; ``shuffle_partitions``
+    is an upper bound that adaptive execution reduces. Pass the result to
+    ``SparkSession.builder.config(map=...)``, together with ``spark.checkpoint.dir``.
+    """
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.optimizer.dynamicPartitionPruning.enabled": "true",
+        "spark.sql.sources.partitionOverwriteMode": "static",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

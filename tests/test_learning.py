@@ -4,7 +4,7 @@ import os
 from datetime import date, datetime, timezone
 
 import pytest
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from eventloom.operators import category_inference, learning

@@ -102,3 +102,22 @@ def test_backfill_resumes_after_the_last_finished_date(spark):
     assert rows == [(date(2024, 1, 14), 4, 4), (date(2024, 1, 15), 6, 6), (date(2024, 1, 16), 1, 1)]
     assert warehouse.count("core_data") == 11
     assert warehouse.read("core_data").where(F.col("product_id") == 1).count() == 2
+
+
+def test_publish_reports_each_table(spark):
+    from eventloom.operators import extract as ex
+    from eventloom.plans.warehouse import publish_tables
+
+    root = fresh("publish")
+    warehouse = Warehouse(spark, root + "/warehouse")
+    staging = Staging(spark, root + "/staging", D)
+    staging.stage_extract(ex.daily_extract(edge_events(spark), D))
+    staging.stage_core()
+    first = {r.table_name: (r.status, r.rows) for r in publish_tables(warehouse, staging, "merge").collect()}
+    assert first == {"core_data": ("created", 6), "revenue_data": ("skipped", 0), "free_product_data": ("skipped", 0), "error_values": ("skipped", 0)}
+    again = {r.table_name: (r.status, r.rows) for r in publish_tables(warehouse, staging, "merge").collect()}
+    assert again["core_data"] == ("merged", 0)
+    replaced = {r.table_name: (r.status, r.rows) for r in publish_tables(warehouse, staging, "replace", ["core_data"]).collect()}
+    assert replaced == {"core_data": ("replaced", 6)}
+    with pytest.raises(ValueError):
+        publish_tables(warehouse, staging, "upsert")
