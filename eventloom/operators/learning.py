@@ -9,7 +9,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -158,15 +157,32 @@ def purchase_propensity(events: DataFrame, as_of: date, recent_days: int = 7) ->
         ]
     )
     model = pipeline.fit(train)
-    return model.transform(recent).select(
+    return recent.select(
         "user_session",
         "user_id",
         "session_start",
-        vector_to_array("probability")[1].alias("purchase_probability"),
+        _logistic_score(model).alias("purchase_probability"),
         F.col("purchased").cast("boolean").alias("purchased"),
     )
 
 
+def _logistic_score(model) -> F.Column:
+    """The fitted pipeline's purchase probability as a column expression.
+
+    The scaler's means and deviations and the regression's weights are a few numbers per
+    input, so scoring becomes plain arithmetic in generated code, with no model object
+    shipped to the tasks.
+    """
+    scaler, regression = model.stages[1], model.stages[2]
+    means, stds = scaler.mean.toArray(), scaler.std.toArray()
+    weights = regression.coefficients.toArray()
+    logit = F.lit(float(regression.intercept))
+    for name, mean, std, weight in zip(_PROPENSITY_INPUTS, means, stds, weights):
+        if std > 0:
+            logit = logit + F.lit(float(weight / std)) * (F.col(name) - F.lit(float(mean)))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
+
+
 # Recommendations ------------------------------------------------------------------------
 
 # Implicit feedback weight of each event type.

@@ -17,7 +17,7 @@ from eventloom.operators import merge, retention, transforms
 from eventloom.plans.daily import backfill_core, run_daily
 from eventloom.plans.historic import load_historic, run_historic
 from eventloom.plans.staging import Staging
-from eventloom.plans.warehouse import Warehouse
+from eventloom.plans.warehouse import Warehouse, publish_tables as publish
 from eventloom.plans.workspace import ensure_utc, new_run_dir
 from eventloom.schemas import EVENT_SCHEMA
 from eventloom.sources import csv, objectstore, ranges, snapshots
@@ -198,6 +198,21 @@ def first_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.read("core_data")
 
 
+def publish_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily publish step: per warehouse table, whether it was merged, created or
+    skipped and how many rows it gained.
+
+    Only the core and error tables are staged before publishing, so the revenue and
+    free-product tables show as skipped; the core table exists and is merged, the error
+    table does not and is created.
+    """
+    warehouse = _seeded_warehouse(spark, tables_dir, "publish")
+    staging = _daily_staging(spark, tables_dir, "publish")
+    staging.stage_core()
+    staging.stage_errors()
+    return publish(warehouse, staging, "merge")
+
+
 def historic_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warehouse core table after the historic load replaced it."""
     warehouse = _seeded_warehouse(spark, tables_dir, "historic-load")
@@ -276,6 +291,15 @@ def csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv.read_csv(spark, path, EVENT_SCHEMA)
 
 
+def csv_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two daily extracts written into one CSV dataset, the second appended, read back."""
+    feed = _events(spark, tables_dir, "store_events_live")
+    path = new_run_dir(spark, "csv-append") + "/extracted_data.csv"
+    csv.write_csv(ex.daily_extract(feed, RUN_DATE - timedelta(days=1)), path)
+    csv.write_csv(ex.daily_extract(feed, RUN_DATE), path, mode="append")
+    return csv.read_csv(spark, path, EVENT_SCHEMA)
+
+
 def object_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily extract written to a bucket location and read back.
 
