@@ -19,7 +19,10 @@ def shared_dir(spark: SparkSession) -> str:
     folder would not be seen by the executors and would not survive losing one.
     """
     existing = None
-    sc = getattr(spark, "sparkContext", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
     if sc is not None:
         existing = sc.getCheckpointDir()
     if not existing:
@@ -29,7 +32,7 @@ def shared_dir(spark: SparkSession) -> str:
     if existing:
         return existing.rstrip("/")
     master = spark.conf.get("spark.master", "")
-    if not master.startswith("local"):
+    if sc is None or not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="eventloom-")
     sc.setCheckpointDir(folder)
