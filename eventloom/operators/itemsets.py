@@ -2,9 +2,12 @@
 
 Only products carted in enough baskets on their own can be part of a frequent pair, so
 rare products are dropped first (the Apriori rule). Each basket then becomes one sorted
-array of its frequent products; its pairs are generated inside the task and go straight
-into the partial aggregate, so a task ships each distinct pair once with its count
-instead of once per basket.
+array of its frequent products, cut into chunks of at most ``CHUNK`` products. One row per
+pair of chunks of a basket carries the work of pairing those two chunks; the rows are
+spread over tasks by a hash of (basket, chunk pair), so a long basket (a crawler session)
+is paired by many tasks, none doing more than ``CHUNK`` squared pairs per row. Pairs go
+straight into the partial aggregate, so a task ships each distinct pair once with its
+count instead of once per basket.
 """
 
 import math
@@ -22,11 +25,16 @@ PAIR_SCHEMA = T.StructType(
     ]
 )
 
-# Pairs (items[i], b) of a sorted array with b after items[i].
-_PAIRS_OF_SORTED = (
-    "flatten(transform(sequence(1, size(items) - 1), i -> "
-    "transform(slice(items, i + 1, size(items) - i), b -> named_struct('a', items[i - 1], 'b', b))))"
+# Products per chunk of a basket: a row pairs at most CHUNK * CHUNK products.
+CHUNK = 256
+
+# Pairs (x[i], b) of the sorted chunk x with b after x[i].
+_PAIRS_WITHIN = (
+    "flatten(transform(sequence(1, size(x) - 1), i -> "
+    "transform(slice(x, i + 1, size(x) - i), b -> named_struct('a', x[i - 1], 'b', b))))"
 )
+# Every (a, b) with a in chunk x and b in the later chunk y; both are sorted, so a < b.
+_PAIRS_ACROSS = "flatten(transform(x, a -> transform(y, b -> named_struct('a', a, 'b', b))))"
 
 
 def frequent_pairs(events: DataFrame, min_baskets: int = 2, min_support: float = 0.0005) -> DataFrame:
@@ -56,7 +64,24 @@ def frequent_pairs(events: DataFrame, min_baskets: int = 2, min_support: float =
         .agg(F.sort_array(F.collect_list("product_id")).alias("items"))
         .where(F.size("items") >= 2)
     )
-    pairs = baskets.select(F.explode(F.expr(_PAIRS_OF_SORTED)).alias("p"))
+    chunks = baskets.select(
+        "user_session",
+        "items",
+        F.sequence(F.lit(0), F.floor((F.size("items") - 1) / F.lit(CHUNK)).cast("int")).alias("ids"),
+    )
+    chunk_pairs = (
+        chunks.select("user_session", "items", F.explode("ids").alias("i"), "ids")
+        .select("user_session", "items", "i", F.explode(F.filter("ids", lambda j: j >= F.col("i"))).alias("j"))
+        .repartition("user_session", "i", "j")
+        .select(
+            F.slice("items", F.col("i") * CHUNK + 1, CHUNK).alias("x"),
+            F.slice("items", F.col("j") * CHUNK + 1, CHUNK).alias("y"),
+            (F.col("i") == F.col("j")).alias("same"),
+        )
+    )
+    pairs = chunk_pairs.select(
+        F.explode(F.when(F.col("same"), F.expr(_PAIRS_WITHIN)).otherwise(F.expr(_PAIRS_ACROSS))).alias("p")
+    )
     return (
         pairs.groupBy(F.col("p.a").alias("product_a"), F.col("p.b").alias("product_b"))
         .agg(F.count(F.lit(1)).alias("baskets"))

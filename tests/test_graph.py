@@ -76,3 +76,25 @@ def test_coview_components_on_tables(spark, data_dir):
     )
     got = {r.product_id: r.component_id for r in reports.coview_components(spark, tables_dir).collect()}
     assert got == expected_components(pairs)
+
+
+def test_long_baskets_are_paired_in_chunks(spark):
+    from itertools import combinations
+
+    from eventloom.operators import itemsets
+
+    # Two made-up crawler sessions carting the same 700 products (three chunks each), plus
+    # small baskets.
+    rows = [(s, p) for s in ("crawler", "crawler2") for p in range(700)]
+    rows += [(f"s{i}", p) for i in range(20) for p in (3, 5, 600)]
+    rows += [("t", 3), ("t", 5), ("u", 5), ("u", 699)]
+    df = spark.createDataFrame([("cart", s, p) for s, p in rows], "event_type string, user_session string, product_id long")
+    got = {(r.product_a, r.product_b): r.baskets for r in itemsets.frequent_pairs(df, min_baskets=2, min_support=0.0).collect()}
+    baskets = {}
+    for s, p in rows:
+        baskets.setdefault(s, set()).add(p)
+    counts = {}
+    for items in baskets.values():
+        for pair in combinations(sorted(items), 2):
+            counts[pair] = counts.get(pair, 0) + 1
+    assert got == {pair: n for pair, n in counts.items() if n >= 2}
