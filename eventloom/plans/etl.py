@@ -65,7 +65,7 @@ def previous_day_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.previous_day(_events(spark, tables_dir, "store_events_live"), RUN_DATE)
 
 
-def previous_day_filter_reference_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+def previous_day_filter_whole_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The day before the run date with both bounds inclusive at whole seconds."""
     return ex.previous_day_whole_seconds(_events(spark, tables_dir, "store_events_live"), RUN_DATE)
 
