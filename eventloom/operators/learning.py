@@ -80,7 +80,7 @@ def user_segments(events: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
         stages=[
             VectorAssembler(inputCols=inputs, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            KMeans(k=k, seed=seed, maxIter=40, featuresCol="features", predictionCol="segment"),
+            KMeans(k=k, seed=seed, maxIter=20, featuresCol="features", predictionCol="segment"),
         ]
     )
     model = pipeline.fit(features)
