@@ -61,3 +61,16 @@ def test_object_store_settings_and_uris():
     assert settings_["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
     assert objectstore.dataset_uri("s3a://", "datacache", "x") == "s3a://datacache/x"
     assert objectstore.dataset_uri("/tmp/root/", "datacache", "x") == "/tmp/root/datacache/x"
+
+
+def test_command_line_arguments():
+    import pytest
+
+    from eventloom.plans.cli import parse_args
+
+    args = parse_args(["daily", "--run-date", "2024-01-15", "--feed", "/f", "--warehouse", "/w", "--staging", "/s"])
+    assert args.job == "daily" and args.run_date.isoformat() == "2024-01-15"
+    with pytest.raises(SystemExit):
+        parse_args(["backfill", "--run-date", "2024-01-15", "--feed", "/f", "--warehouse", "/w", "--staging", "/s"])
+    with pytest.raises(SystemExit):
+        parse_args(["daily", "--run-date", "2024-01-15", "--warehouse", "/w", "--staging", "/s"])
