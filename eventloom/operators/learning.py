@@ -17,6 +17,7 @@ from eventloom.functions.categories import category_levels
 from eventloom.functions.dates import utc_date
 from eventloom.functions.predicates import is_valid_price
 from eventloom.operators.ids import dense_index
+from eventloom.operators.topk import top_k_by_dot
 
 
 def _is(event_type: str) -> F.Column:
@@ -205,7 +206,9 @@ def implicit_feedback(events: DataFrame) -> DataFrame:
 def recommend_products(events: DataFrame, k: int = 10, rank: int = 8, seed: int = 7) -> DataFrame:
     """Top ``k`` products per user from implicit-feedback ALS.
 
-    Ids are mapped to dense integers for ALS and back. Returns ``user_id``, ``rank``
+    Ids are mapped to dense integers for ALS and back. The top ``k`` by predicted score
+    over every product is found exactly, with norm bounds instead of scoring every
+    user and product pair (``eventloom.operators.topk``). Returns ``user_id``, ``rank``
     (1 is the best), ``product_id`` and ``score``.
     """
     feedback = implicit_feedback(events)
@@ -217,12 +220,10 @@ def recommend_products(events: DataFrame, k: int = 10, rank: int = 8, seed: int
         userCol="u", itemCol="p", ratingCol="strength", coldStartStrategy="drop", seed=seed,
     )
     model = als.fit(ratings)
-    # Spark ML scores users against items block by block and keeps a bounded top-k per
-    # block before merging, so no block ships more than k rows per user.
-    recs = model.recommendForAllUsers(k).select("u", F.posexplode("recommendations").alias("pos", "rec"))
-    ranked = (
-        recs.select("u", (F.col("pos") + F.lit(1)).alias("rank"), F.col("rec.p").alias("p"), F.col("rec.rating").alias("score"))
+    best = top_k_by_dot(model.userFactors, model.itemFactors, k)
+    return (
+        best.select(F.col("user").alias("u"), "rank", F.col("item").alias("p"), "score")
         .join(users, "u")
         .join(products, "p")
+        .select("user_id", "rank", "product_id", "score")
     )
-    return ranked.where(F.col("rank") <= k).select("user_id", F.col("rank").cast("int").alias("rank"), "product_id", "score")

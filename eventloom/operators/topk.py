@@ -1,0 +1,99 @@
+"""Exact top-k items per user by dot product of factor vectors, without scoring all pairs.
+
+Items are scored in two steps. First every user is scored against the ``block`` items of
+largest norm, a matrix of ``block`` x rank numbers broadcast to the tasks, with one NumPy
+product per Arrow batch of users. A user's k-th best score s then bounds the rest: an
+item v can only beat it when |u| |v| >= s, so only
+items whose norm exceeds s / |u| are scored in the second step. Those are found with an
+equality join on norm bands (an eighth of an octave each) followed by the exact norm
+test. The result is the same top k as scoring every item; the work per user shrinks with
+how well the largest-norm items already serve them.
+"""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+BAND_STEPS_PER_OCTAVE = 8
+
+
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0).cast("double"), lambda acc, v: acc + v)
+
+
+def _norm(v: Column) -> Column:
+    return F.sqrt(F.aggregate(v, F.lit(0.0).cast("double"), lambda acc, x: acc + x * x))
+
+
+# Band of the zero vectors, below every other band.
+_ZERO_BAND = -(2**30)
+
+
+def _band(norm: Column) -> Column:
+    return F.when(norm > 0, F.floor(F.log2(norm) * F.lit(BAND_STEPS_PER_OCTAVE))).otherwise(F.lit(_ZERO_BAND)).cast("int")
+
+
+def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, block: int = 2048) -> DataFrame:
+    """(``user``, ``rank``, ``item``, ``score``): the ``k`` best items per user.
+
+    ``users`` and ``items`` hold ``id`` and ``features`` (array of floats), as the factor
+    tables of an ALS model do. Ties in score go to the smaller item id.
+    """
+    spark = users.sparkSession
+    items = items.select(F.col("id").alias("item"), F.col("features").alias("vf")).withColumn("vn", _norm(F.col("vf")))
+    users = users.select(F.col("id").alias("user"), F.col("features").alias("uf"))
+
+    # The block of largest-norm items: at most ``block`` vectors, broadcast to the tasks.
+    head = items.orderBy(F.col("vn").desc(), F.col("item").asc()).limit(block).select("item", "vf", "vn").collect()
+    head_ids = np.array([r.item for r in head], dtype=np.int64)
+    head_vecs = np.array([r.vf for r in head], dtype=np.float64).reshape(len(head), -1)
+    head_min_norm = min((r.vn for r in head), default=float("inf"))
+    shared = spark.sparkContext.broadcast((head_ids, head_vecs))
+
+    def score_head(batches):
+        ids, vecs = shared.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            u = np.stack(pdf["uf"].to_numpy()).astype(np.float64)
+            scores = u @ vecs.T if len(ids) else np.zeros((len(pdf), 0))
+            order = np.lexsort((np.broadcast_to(ids, scores.shape), -scores), axis=1)[:, :k]
+            best = np.take_along_axis(scores, order, axis=1)
+            norms = np.sqrt((u * u).sum(axis=1))
+            kth = best[:, k - 1] if best.shape[1] >= k else np.full(len(pdf), -np.inf)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                need = np.where((norms > 0) & np.isfinite(kth), kth / np.where(norms > 0, norms, 1.0), -np.inf)
+            n = order.shape[1]
+            yield pd.DataFrame(
+                {
+                    "user": np.repeat(pdf["user"].to_numpy(), max(n, 1)),
+                    "item": ids[order].ravel() if n else np.full(len(pdf), -1, dtype=np.int64),
+                    "score": best.ravel() if n else np.full(len(pdf), np.nan),
+                    "need": np.repeat(need, max(n, 1)),
+                    "in_head": np.full(len(pdf) * max(n, 1), n > 0),
+                }
+            )
+
+    scored = users.mapInPandas(score_head, "user int, item long, score double, need double, in_head boolean")
+    first = scored.where("in_head").select("user", F.col("item").cast("int").alias("item"), "score")
+    # Users whose bound lies below the block's smallest norm may gain items from the rest;
+    # an item v outside the block can only beat the k-th score when |v| >= need.
+    open_users = (
+        scored.where(F.col("need") <= F.lit(head_min_norm))
+        .select("user", "need")
+        .distinct()
+        .join(users, "user")
+    )
+    rest = items.where(~F.col("item").isin([int(i) for i in head_ids])) if len(head_ids) else items
+    bands = rest.groupBy(_band(F.col("vn")).alias("band")).agg(F.max("vn").alias("band_max"))
+    wanted = open_users.join(F.broadcast(bands), F.col("band_max") >= F.col("need")).select("user", "uf", "need", "band")
+    second = (
+        wanted.join(rest.withColumn("band", _band(F.col("vn"))), "band")
+        .where(F.col("vn") >= F.col("need"))
+        .select("user", "item", _dot(F.col("uf"), F.col("vf")).alias("score"))
+    )
+    ranked = first.unionByName(second).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc()))
+    )
+    return ranked.where(F.col("rank") <= k).select("user", F.col("rank").cast("int").alias("rank"), "item", "score")

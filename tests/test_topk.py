@@ -1,0 +1,63 @@
+"""Exact top-k by dot product against scoring every pair in NumPy."""
+
+import numpy as np
+
+from eventloom.operators.topk import top_k_by_dot
+
+
+def brute_force(users, items, k):
+    out = {}
+    for uid, u in users.items():
+        scores = sorted(((-float(np.dot(u, v)), iid) for iid, v in items.items()))
+        out[uid] = [iid for _, iid in scores[:k]]
+    return out
+
+
+def run(spark, users, items, k, block):
+    u_df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in users.items()], "id int, features array<float>")
+    i_df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in items.items()], "id int, features array<float>")
+    got = {}
+    for r in top_k_by_dot(u_df, i_df, k, block=block).orderBy("user", "rank").collect():
+        got.setdefault(r.user, []).append(r.item)
+    return got
+
+
+def test_matches_brute_force_with_small_block(spark):
+    rng = np.random.default_rng(7)
+    users = {i: rng.normal(size=6).astype(np.float32) for i in range(40)}
+    # Item norms spread over a wide range, so the second step has work to do.
+    items = {i: (rng.normal(size=6) * rng.uniform(0.05, 3.0)).astype(np.float32) for i in range(600)}
+    users[99] = np.zeros(6, dtype=np.float32)
+    items[1000] = np.zeros(6, dtype=np.float32)
+    assert run(spark, users, items, 10, block=16) == brute_force(users, items, 10)
+
+
+def test_fewer_items_than_k(spark):
+    rng = np.random.default_rng(3)
+    users = {i: rng.uniform(size=4).astype(np.float32) for i in range(5)}
+    items = {i: rng.uniform(size=4).astype(np.float32) for i in range(3)}
+    assert run(spark, users, items, 10, block=2) == brute_force(users, items, 10)
+
+
+def test_same_as_scoring_every_item_with_als(spark, data_dir):
+    import os
+
+    from pyspark.ml.recommendation import ALS
+
+    from eventloom.operators.learning import implicit_feedback
+    from eventloom.sources.tables import read_table
+
+    events = read_table(spark, os.path.join(data_dir, "sf0.01"), "store_events")
+    ratings = implicit_feedback(events).selectExpr(
+        "cast(user_id as int) u", "cast(product_id as int) p", "strength"
+    )
+    model = ALS(rank=8, maxIter=5, implicitPrefs=True, userCol="u", itemCol="p", ratingCol="strength", seed=7).fit(ratings)
+    everything = {
+        r.u: [x.p for x in r.recommendations] for r in model.recommendForAllUsers(10).collect()
+    }
+    got = {}
+    for r in top_k_by_dot(model.userFactors, model.itemFactors, 10, block=64).orderBy("user", "rank").collect():
+        got.setdefault(r.user, []).append(r.item)
+    assert got.keys() == everything.keys()
+    differing = [u for u in got if set(got[u]) != set(everything[u])]
+    assert len(differing) <= len(got) // 100
