@@ -116,8 +116,8 @@ def test_category_inference_matches_brute_force(spark):
 
     t = datetime(2024, 1, 3, tzinfo=timezone.utc)
     raw = [
-        # (event_type, product, code, brand, price, session); prices are left out so that
-        # only co-view and brand evidence decide.
+        # Made-up rows: (event_type, product, code, brand, price, session); prices are left
+        # out so that only co-view and brand evidence decide.
         ("view", 1, "home.lamp", "Acme", None, "s1"),
         ("view", 2, None, "acme ", None, "s1"),
         ("view", 3, "garden.hose", "Bolt", None, "s2"),

@@ -38,6 +38,7 @@ def test_every_value_falls_in_exactly_one_range(spark, offsets, n, width):
 
 
 def test_jdbc_options_carry_credentials_and_ranges():
+    # The address and credentials are made up for the test.
     options = jdbc.jdbc_options("jdbc:mysql://db:3306/shop", "events", user="u", password="p", fetchsize=500)
     assert options == {"url": "jdbc:mysql://db:3306/shop", "dbtable": "events", "fetchsize": "500", "user": "u", "password": "p"}
     parts = jdbc.range_partition_options("event_time", T0, T0 + timedelta(days=2), 16)
@@ -56,6 +57,7 @@ def test_missing_location_reads_as_absent(spark):
 
 
 def test_object_store_settings_and_uris():
+    # The endpoint and keys are made up for the test.
     settings_ = objectstore.s3a_settings("http://store:9000", "key", "secret")
     assert settings_["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert settings_["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
