@@ -1,13 +1,12 @@
 """Exact top-k items per user by dot product of factor vectors, without scoring all pairs.
 
-Items are scored in two steps. First every user is scored against the ``block`` items of
-largest norm, a matrix of ``block`` x rank numbers broadcast to the tasks, with one NumPy
-product per Arrow batch of users. A user's k-th best score s then bounds the rest: an
-item v can only beat it when |u| |v| >= s, so only
-items whose norm exceeds s / |u| are scored in the second step. Those are found with an
-equality join on norm bands (an eighth of an octave each) followed by the exact norm
-test. The result is the same top k as scoring every item; the work per user shrinks with
-how well the largest-norm items already serve them.
+Items are taken in blocks of falling norm. Each block is a matrix of about ``block`` x
+rank numbers, broadcast to the tasks and scored with one NumPy product per Arrow batch of
+users. A user's k-th best score s bounds every item still to come: an item v can only beat
+it when |u| |v| >= s, so a user whose bound s / |u| exceeds the next block's largest norm
+skips it, and the loop ends when no user can gain from the rest. The result is the same
+top k as scoring every item; the work shrinks with how well the large-norm items already
+serve the users. Each step's state (k items per user) is checkpointed to the shared folder.
 """
 
 import numpy as np
@@ -34,66 +33,93 @@ def _band(norm: Column) -> Column:
     return F.when(norm > 0, F.floor(F.log2(norm) * F.lit(BAND_STEPS_PER_OCTAVE))).otherwise(F.lit(_ZERO_BAND)).cast("int")
 
 
-def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, block: int = 2048) -> DataFrame:
-    """(``user``, ``rank``, ``item``, ``score``): the ``k`` best items per user.
+def _merge_block(k: int, shared):
+    """A pandas step that merges one broadcast block of items into each user's top k.
 
-    ``users`` and ``items`` hold ``id`` and ``features`` (array of floats), as the factor
-    tables of an ALS model do. Ties in score go to the smaller item id.
+    Users whose bound shows the block cannot improve them pass through unchanged; for the
+    others one matrix product scores the block, and the old and new candidates are
+    sorted together by score, then item id.
     """
-    spark = users.sparkSession
-    items = items.select(F.col("id").alias("item"), F.col("features").alias("vf")).withColumn("vn", _norm(F.col("vf")))
-    users = users.select(F.col("id").alias("user"), F.col("features").alias("uf"))
-
-    # The block of largest-norm items: at most ``block`` vectors, broadcast to the tasks.
-    head = items.orderBy(F.col("vn").desc(), F.col("item").asc()).limit(block).select("item", "vf", "vn").collect()
-    head_ids = np.array([r.item for r in head], dtype=np.int64)
-    head_vecs = np.array([r.vf for r in head], dtype=np.float64).reshape(len(head), -1)
-    head_min_norm = min((r.vn for r in head), default=float("inf"))
-    shared = spark.sparkContext.broadcast((head_ids, head_vecs))
-
-    def score_head(batches):
-        ids, vecs = shared.value
+
+    def merge(batches):
+        ids, vecs, block_max = shared.value
         for pdf in batches:
             if pdf.empty:
                 continue
+            n = len(pdf)
             u = np.stack(pdf["uf"].to_numpy()).astype(np.float64)
-            scores = u @ vecs.T if len(ids) else np.zeros((len(pdf), 0))
-            order = np.lexsort((np.broadcast_to(ids, scores.shape), -scores), axis=1)[:, :k]
-            best = np.take_along_axis(scores, order, axis=1)
             norms = np.sqrt((u * u).sum(axis=1))
-            kth = best[:, k - 1] if best.shape[1] >= k else np.full(len(pdf), -np.inf)
+            old_items = np.full((n, k), -1, dtype=np.int64)
+            old_scores = np.full((n, k), -np.inf)
+            for i, (its, scs) in enumerate(zip(pdf["items"], pdf["scores"])):
+                old_items[i, : len(its)] = its
+                old_scores[i, : len(scs)] = scs
+            rows = np.flatnonzero(pdf["need"].to_numpy() <= block_max)
+            if len(rows):
+                cand_items = np.concatenate([old_items[rows], np.broadcast_to(ids, (len(rows), len(ids)))], axis=1)
+                cand_scores = np.concatenate([old_scores[rows], u[rows] @ vecs.T], axis=1)
+                order = np.lexsort((cand_items, -cand_scores), axis=1)[:, :k]
+                old_items[rows] = np.take_along_axis(cand_items, order, axis=1)
+                old_scores[rows] = np.take_along_axis(cand_scores, order, axis=1)
+            filled = np.isfinite(old_scores)
+            kth = old_scores[:, k - 1]
             with np.errstate(divide="ignore", invalid="ignore"):
-                need = np.where((norms > 0) & np.isfinite(kth), kth / np.where(norms > 0, norms, 1.0), -np.inf)
-            n = order.shape[1]
+                need = np.where(np.isfinite(kth) & (norms > 0), kth / np.where(norms > 0, norms, 1.0), -np.inf)
             yield pd.DataFrame(
                 {
-                    "user": np.repeat(pdf["user"].to_numpy(), max(n, 1)),
-                    "item": ids[order].ravel() if n else np.full(len(pdf), -1, dtype=np.int64),
-                    "score": best.ravel() if n else np.full(len(pdf), np.nan),
-                    "need": np.repeat(need, max(n, 1)),
-                    "in_head": np.full(len(pdf) * max(n, 1), n > 0),
+                    "user": pdf["user"],
+                    "uf": pdf["uf"],
+                    "items": [old_items[i][filled[i]] for i in range(n)],
+                    "scores": [old_scores[i][filled[i]] for i in range(n)],
+                    "need": need,
                 }
             )
 
-    scored = users.mapInPandas(score_head, "user int, item long, score double, need double, in_head boolean")
-    first = scored.where("in_head").select("user", F.col("item").cast("int").alias("item"), "score")
-    # Users whose bound lies below the block's smallest norm may gain items from the rest;
-    # an item v outside the block can only beat the k-th score when |v| >= need.
-    open_users = (
-        scored.where(F.col("need") <= F.lit(head_min_norm))
-        .select("user", "need")
-        .distinct()
-        .join(users, "user")
+    return merge
+
+
+_STATE = "user int, uf array<float>, items array<bigint>, scores array<double>, need double"
+
+
+def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, block: int = 2048) -> DataFrame:
+    """(``user``, ``rank``, ``item``, ``score``): the ``k`` best items per user.
+
+    ``users`` and ``items`` hold ``id`` and ``features`` (array of floats), as the factor
+    tables of an ALS model do. Ties in score go to the smaller item id. Items are taken
+    in blocks of about ``block`` by falling norm; each block (a bounded matrix) is
+    broadcast and merged into the top k of the users it can still improve, and the loop
+    stops once no user can gain from the remaining, smaller-norm items.
+    """
+    spark = users.sparkSession
+    items = items.select(F.col("id").cast("long").alias("item"), F.col("features").alias("vf")).withColumn(
+        "vn", _norm(F.col("vf"))
     )
-    rest = items.where(~F.col("item").isin([int(i) for i in head_ids])) if len(head_ids) else items
-    bands = rest.groupBy(_band(F.col("vn")).alias("band")).agg(F.max("vn").alias("band_max"))
-    wanted = open_users.join(F.broadcast(bands), F.col("band_max") >= F.col("need")).select("user", "uf", "need", "band")
-    second = (
-        wanted.join(rest.withColumn("band", _band(F.col("vn"))), "band")
-        .where(F.col("vn") >= F.col("need"))
-        .select("user", "item", _dot(F.col("uf"), F.col("vf")).alias("score"))
+    n_items = items.count()
+    blocks = max(1, -(-n_items // block))
+    cuts = sorted(set(items.approxQuantile("vn", [i / blocks for i in range(1, blocks)], 0.001))) if blocks > 1 else []
+    edges = [float("inf")] + sorted(cuts, reverse=True) + [float("-inf")]
+    state = (
+        users.select(F.col("id").cast("int").alias("user"), F.col("features").alias("uf"))
+        .withColumn("items", F.array().cast("array<bigint>"))
+        .withColumn("scores", F.array().cast("array<double>"))
+        .withColumn("need", F.lit(float("-inf")))
     )
-    ranked = first.unionByName(second).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc()))
+    for upper, lower in zip(edges, edges[1:]):
+        part = items.where((F.col("vn") <= F.lit(upper)) & (F.col("vn") > F.lit(lower)))
+        rows = part.select("item", "vf", "vn").collect()
+        if not rows:
+            continue
+        ids = np.array([r.item for r in rows], dtype=np.int64)
+        vecs = np.array([r.vf for r in rows], dtype=np.float64).reshape(len(rows), -1)
+        block_max = max(r.vn for r in rows)
+        shared = spark.sparkContext.broadcast((ids, vecs, block_max))
+        state = state.mapInPandas(_merge_block(k, shared), _STATE).checkpoint()
+        if state.where(F.col("need") <= F.lit(lower)).limit(1).count() == 0:
+            break
+    best = state.select("user", F.posexplode(F.arrays_zip("items", "scores")).alias("pos", "b"))
+    return best.select(
+        "user",
+        (F.col("pos") + F.lit(1)).cast("int").alias("rank"),
+        F.col("b.items").cast("int").alias("item"),
+        F.col("b.scores").alias("score"),
     )
-    return ranked.where(F.col("rank") <= k).select("user", F.col("rank").cast("int").alias("rank"), "item", "score")
