@@ -4,17 +4,16 @@ Two products are linked when one session viewed both. Listing every pair of prod
 a session would grow with the square of the session's length, so each session instead
 links its products to its smallest product (a star), which yields the same components
 with one edge per viewed product. Components are then found by minimum-label
-propagation with pointer jumping: every round each node takes the smallest label among
-itself and its neighbours, then the label of its label. Each round is a pair of joins and
-a grouped minimum; its result is checkpointed to the shared folder so the plan stays one
-round deep and survives lost executors.
+propagation with pointer jumping: every round each node, and the node it is labelled with,
+takes the smallest label among its neighbours, then the label of its label. Even long
+chains settle in a number of rounds that grows with the logarithm of their length. Each
+round is checkpointed to the shared folder so the plan stays one round deep and survives
+lost executors.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
 
 def session_star_edges(pairs: DataFrame, group_col: str, node_col: str) -> tuple[DataFrame, DataFrame]:
     """Nodes and undirected edges (``src``, ``dst``) linking each group's nodes to its minimum.
@@ -32,36 +31,33 @@ def session_star_edges(pairs: DataFrame, group_col: str, node_col: str) -> tuple
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(``node``, ``component``): each node with the smallest node of its component.
 
-    ``edges`` must hold both directions of every link. Stops when a round changes no
-    label; raises if ``max_rounds`` rounds were not enough.
+    ``edges`` must hold both directions of every link. Runs until a round changes no label.
     """
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    edges = edges.checkpoint()
-    for _ in range(max_rounds):
-        neighbour_min = (
-            edges.join(labels, edges["dst"] == labels["node"])
-            .groupBy(edges["src"].alias("node"))
-            .agg(F.min("label").alias("nlabel"))
-        )
-        hooked = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("nlabel", "label")).alias("label")
-        )
-        parent = hooked.select(F.col("node").alias("p"), F.col("label").alias("plabel"))
-        jumped = (
-            hooked.join(parent, hooked["label"] == parent["p"], "left")
-            .select("node", F.least("label", F.coalesce("plabel", "label")).alias("label"))
-            .checkpoint()
+    edges = edges.select("src", "dst").checkpoint()
+    while True:
+        offers = (
+            edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst")
+            .groupBy(F.col("src").alias("node"))
+            .agg(F.min("offer").alias("offer"))
+            .join(labels, "node")
+            .where("offer < label")
         )
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
+        # The node takes the smaller label, and so does the node it was labelled with.
+        taken = offers.select(F.explode(F.array("node", "label")).alias("node"), "offer")
+        hooked = (
+            labels.join(taken.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
+            .select("node", F.least("label", "offer").alias("label"))
         )
+        parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("parent"))
+        jumped = hooked.join(parents, "label").select("node", F.col("parent").alias("label")).checkpoint()
+        before = labels.select("node", F.col("label").alias("old"))
+        if jumped.join(before, "node").where("label != old").isEmpty():
+            return jumped.select("node", F.col("label").alias("component"))
         labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def coview_components(events: DataFrame) -> DataFrame:
