@@ -13,6 +13,7 @@ leaves at most one occurrence per batch.
 """
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -92,6 +93,21 @@ def _marks(doc_ids: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, bytes
         yield int(runs["doc_id"][start]), pairs[start:end].tobytes()
 
 
+def _matches(parts: Iterator[bytes]) -> Iterator[tuple[int, bytes]]:
+    """The repeats among all windows of a bucket, as ``_marks``."""
+    runs, hashes = [], []
+    for data in parts:
+        end = 4 + int.from_bytes(data[:4], "little") * _RUN.itemsize
+        runs.append(np.frombuffer(data[4:end], _RUN))
+        hashes.append(np.frombuffer(data[end:], np.uint64))
+    runs, hashes = np.concatenate(runs), np.concatenate(hashes)
+    lengths = runs["length"].astype(np.int64)
+    inside = np.arange(len(hashes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    doc_ids, firsts = np.repeat(runs["doc_id"], lengths), np.repeat(runs["start"].astype(np.int64), lengths) + inside
+    again = repeats(hashes, doc_ids, firsts)
+    return _marks(doc_ids[again], firsts[again])
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and the ``kept`` words of every row.
 
@@ -114,7 +130,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             doc_ids = ids[text]
             known = repeats(hashes, doc_ids, firsts)
             for doc_id, marks in _marks(doc_ids[known], firsts[known]):
-                yield doc_id % buckets, doc_id, marks
+                yield -1 - doc_id % buckets, doc_id, marks  # settled: only passed on
             hashes, doc_ids, firsts = hashes[~known], doc_ids[~known], firsts[~known]
             bucket = (anchors[~known] % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
@@ -125,22 +141,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield b, None, len(runs).to_bytes(4, "little") + runs.tobytes() + hashes[own].tobytes()
 
     def matched(given):
-        runs, hashes = [], []
-        for _, doc_id, data in given:
-            if doc_id is not None:
-                yield doc_id, data
-                continue
-            end = 4 + int.from_bytes(data[:4], "little") * _RUN.itemsize
-            runs.append(np.frombuffer(data[4:end], _RUN))
-            hashes.append(np.frombuffer(data[end:], np.uint64))
-        if not hashes:
-            return
-        runs, hashes = np.concatenate(runs), np.concatenate(hashes)
-        lengths = runs["length"].astype(np.int64)
-        inside = np.arange(len(hashes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        doc_ids, firsts = np.repeat(runs["doc_id"], lengths), np.repeat(runs["start"].astype(np.int64), lengths) + inside
-        again = repeats(hashes, doc_ids, firsts)
-        yield from _marks(doc_ids[again], firsts[again])
+        for bucket, rows in groupby(given, lambda row: row[0]):
+            yield from _matches(data for _, _, data in rows) if bucket >= 0 else (row[1:] for row in rows)
 
     def cleaned(given):
         for doc_id, text, marks in given:
@@ -155,7 +157,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield None if doc_id == NO_ID else doc_id, n, n - len(words), b" ".join(words).decode()
 
     size = lambda row: len(row[-1])
-    parts = map_rows(rows, anchored, _PARTS, size).repartition(partitions, "bucket")
+    parts = map_rows(rows, anchored, _PARTS, size).repartition(partitions, "bucket").sortWithinPartitions("bucket")
     marks = map_rows(parts, matched, "doc_id long, data binary", size)
     by_doc = marks.groupBy("doc_id").agg(F.collect_list("data").alias("marks"))
     joined = rows.join(by_doc, "doc_id", "left").select("doc_id", "text", "marks")

@@ -13,6 +13,8 @@ _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
+# Bytes of text that are hashed at a time, unless a single text is longer.
+AT_ONCE = 1 << 20
 
 
 def mix(codes: np.ndarray) -> np.ndarray:
@@ -24,7 +26,7 @@ def mix(codes: np.ndarray) -> np.ndarray:
 
 def _powers_of(base: int, n: int) -> np.ndarray:
     if base not in _powers or len(_powers[base]) < n:
-        factors = np.full(1 << max(16, n.bit_length()), base, np.uint64)
+        factors = np.full(max(n, 2 * AT_ONCE), base, np.uint64)
         factors[0] = 1
         _powers[base] = np.multiply.accumulate(factors)
     return _powers[base][:n]
@@ -35,6 +37,15 @@ def word_codes(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.
 
     ``lower`` reads A to Z as a to z.
     """
+    codes, counts = [np.empty(0, np.uint64)], [0]
+    for chunk in in_chunks(((t,) for t in texts), AT_ONCE):
+        own, bounds = _word_codes([t for (t,) in chunk], lower)
+        codes.append(own)
+        counts += np.diff(bounds).tolist()
+    return np.concatenate(codes), np.cumsum(counts)
+
+
+def _word_codes(texts: list[bytes], lower: bool) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
     data = _LOWER[data] if lower else data
     gap = _IS_GAP[data]
