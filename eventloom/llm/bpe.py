@@ -13,7 +13,7 @@ from array import array
 
 import regex
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, models
+from tokenizers import models
 
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -27,7 +27,7 @@ LATIN_SPLIT = re.compile(
 # A space that does not simply lead a word.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 # Entries in a worker's memory, at about 250 bytes each; later ones are encoded every time.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 600_000
 
 
 def byte_characters() -> list[str]:
@@ -63,10 +63,12 @@ def read_file(spark: SparkSession, path: str) -> bytes:
 
 def model_from_json(data: bytes) -> tuple[models.BPE, list[bytes]]:
     """The BPE model of a tokenizers JSON file and the bytes of each id."""
-    tokenizer = Tokenizer.from_str(data.decode())
-    special = {t["id"]: t["content"].encode() for t in json.loads(data)["added_tokens"]}
-    vocab = {i: to_bytes(t) for t, i in tokenizer.get_vocab().items() if i not in special}
-    return tokenizer.model, _by_id(vocab | special)
+    parsed = json.loads(data)
+    own, special = parsed["model"], {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
+    merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in own["merges"]]
+    # Encoder keeps pieces itself; a second cache would only cost time.
+    model = models.BPE(vocab=own["vocab"], merges=merges, ignore_merges=own.get("ignore_merges", False), cache_capacity=0)
+    return model, _by_id({i: to_bytes(t) for t, i in own["vocab"].items() if i not in special} | special)
 
 
 def model_from_ranks(data: bytes) -> tuple[models.BPE, list[bytes]]:
@@ -83,7 +85,7 @@ def model_from_ranks(data: bytes) -> tuple[models.BPE, list[bytes]]:
         if token[:cut] in ranks and token[cut:] in ranks
     ]
     vocab = {to_characters(t): i for t, i in ranks.items()}
-    return models.BPE(vocab=vocab, merges=merges, ignore_merges=True), _by_id({i: t for t, i in ranks.items()})
+    return models.BPE(vocab=vocab, merges=merges, ignore_merges=True, cache_capacity=0), _by_id({i: t for t, i in ranks.items()})
 
 
 def _by_id(tokens: dict[int, bytes]) -> list[bytes]:
