@@ -16,8 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.llm import bpe
-from eventloom.llm.encode import decode, load_tokenizer
+from eventloom.llm.encode import decode, encoder_of, load_tokenizer
 from eventloom.llm.texts import map_rows
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -70,7 +69,7 @@ def pack_conversations(whole: DataFrame, tokenizer: bytes) -> DataFrame:
     """
 
     def packed(given):
-        encoder, pack, written = bpe.Encoder(load_tokenizer(tokenizer)[0]), TaskContext.get().partitionId(), 0
+        encoder, pack, written = encoder_of(tokenizer), TaskContext.get().partitionId(), 0
         path = []  # of the conversation before: (turn, start, end)
         for turns, same in given:
             turns = [(t["role"], t["text"]) for t in turns]

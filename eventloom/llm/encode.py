@@ -1,6 +1,7 @@
 """Encoding documents to token ids and decoding ids back to text."""
 
 from array import array
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
@@ -8,11 +9,18 @@ from eventloom.llm import bpe
 from eventloom.llm.texts import id_and_text, map_rows
 
 
+@lru_cache(maxsize=1)
 def load_tokenizer(tokenizer: bytes) -> tuple:
     """The BPE model and the bytes of each id, from the content of either kind of file."""
     return bpe.model_from_json(tokenizer) if tokenizer.lstrip()[:1] == b"{" else bpe.model_from_ranks(tokenizer)
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer: bytes) -> bpe.Encoder:
+    """A worker's encoder, kept from task to task with the pieces that it knows."""
+    return bpe.Encoder(load_tokenizer(tokenizer)[0])
+
+
 def encode_documents(
     docs: DataFrame, tokenizer: bytes, id_col: str = "doc_id", text_col: str = "text", offsets: bool = False
 ) -> DataFrame:
@@ -26,8 +34,7 @@ def encode_documents(
     """
 
     def rows(given):
-        model, table = load_tokenizer(tokenizer)
-        encoder = bpe.Encoder(model)
+        encoder, table = encoder_of(tokenizer), load_tokenizer(tokenizer)[1]
         for doc_id, text in given:
             ids = encoder.encode(text)
             yield (doc_id, ids, char_starts(ids, table)) if offsets else (doc_id, ids)

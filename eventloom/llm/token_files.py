@@ -12,8 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import bpe
-from eventloom.llm.encode import load_tokenizer
+from eventloom.llm.encode import encoder_of, load_tokenizer
 from eventloom.llm.texts import id_and_text, map_rows
 
 # A block is closed once it holds this many ids; a longer document is a block of its own.
@@ -86,8 +85,8 @@ def write_token_file(
     """
 
     def blocks(given):
-        model, table = load_tokenizer(tokenizer)
-        encoder, part, written = bpe.Encoder(model), TaskContext.get().partitionId(), 0
+        encoder, table = encoder_of(tokenizer), load_tokenizer(tokenizer)[1]
+        part, written = TaskContext.get().partitionId(), 0
         kind = np.dtype("<u2" if max(len(table) - 1, end_id) < 1 << 16 else "<u4")
         end = int(end_id).to_bytes(4, "little")
         doc_ids, ids, lengths, held = [], [], [], 0

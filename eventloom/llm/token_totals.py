@@ -11,8 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import bpe
-from eventloom.llm.encode import load_tokenizer
+from eventloom.llm.encode import encoder_of
 from eventloom.llm.texts import map_rows, text_or_empty
 from eventloom.sources.tables import read_optional
 
@@ -29,7 +28,7 @@ def count_tokens(docs: DataFrame, tokenizer: bytes, version: str) -> DataFrame:
     """
 
     def rows(given):
-        encoder = bpe.Encoder(load_tokenizer(tokenizer)[0])
+        encoder = encoder_of(tokenizer)
         for doc_id, source, lang, text in given:
             yield doc_id, source, lang, version, len(encoder.encode(text)) // 4
 
