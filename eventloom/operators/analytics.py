@@ -47,11 +47,12 @@ def daily_sales_by_category(events: DataFrame) -> DataFrame:
 def conversion_funnel_by_category(events: DataFrame) -> DataFrame:
     """Sessions that viewed, carted and purchased per main category, and the conversion.
 
-    Each (category, session, step) is made distinct first, so the counts are plain sums
-    and no distinct aggregate has to expand the rows.
+    Each (category, session, step) is made distinct first, so the counts are plain sums,
+    no distinct aggregate has to expand the rows and copies of events don't matter. A
+    category without any of the three steps has zeros and no conversion.
     """
     steps = (
-        events.where(F.col("user_session").isNotNull() & F.col("event_type").isin("view", "cart", "purchase"))
+        events.where(F.col("user_session").isNotNull())
         .select(_main_category(), "user_session", "event_type")
         .distinct()
     )
@@ -149,7 +150,7 @@ def brand_revenue_share(events: DataFrame) -> DataFrame:
 def cart_abandonment(events: DataFrame) -> DataFrame:
     """(session, product) pairs carted and not purchased in that session."""
     pairs = (
-        events.where(F.col("user_session").isNotNull() & F.col("product_id").isNotNull())
+        events.where(F.col("user_session").isNotNull() & F.col("product_id").isNotNull() & (_is("cart") | _is("purchase")))
         .groupBy("user_session", "product_id")
         .agg(
             F.min(F.when(_is("cart"), F.col("user_id"))).alias("user_id"),

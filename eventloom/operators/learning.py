@@ -31,23 +31,16 @@ def _count_if(cond: F.Column) -> F.Column:
 # Shopper segments -----------------------------------------------------------------------
 
 
-def user_features(events: DataFrame, top_categories: int = 8) -> DataFrame:
+def user_features(events: DataFrame, category_slots: int = 32) -> DataFrame:
     """Activity, spend and category-mix features per user, over the given rows.
 
-    The category mix is each user's share of events in the ``top_categories`` busiest
-    main categories; their names come from one small aggregate.
+    The category mix is each user's share of events by main category. Categories are
+    hashed into ``category_slots`` features, so all of them count, however many there are.
     """
     rows = events.where(F.col("user_id").isNotNull()).select(
         "user_id", "user_session", "product_id", "event_type", "price", "event_time",
-        category_levels(F.col("category_code"))[0].alias("main_category"),
+        F.pmod(F.xxhash64(category_levels(F.col("category_code"))[0]), F.lit(category_slots)).alias("slot"),
     )
-    top = [
-        r.main_category
-        for r in rows.groupBy("main_category").agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("n").desc(), F.col("main_category").asc_nulls_last())
-        .limit(top_categories)
-        .collect()
-    ]
     aggs = [
         F.count(F.lit(1)).cast("double").alias("events"),
         F.count_distinct("user_session").cast("double").alias("sessions"),
@@ -58,11 +51,9 @@ def user_features(events: DataFrame, top_categories: int = 8) -> DataFrame:
         F.coalesce(F.sum(F.when(_is("purchase") & is_valid_price(F.col("price")), F.col("price"))), F.lit(0.0)).alias("spend"),
         F.count_distinct(utc_date(F.col("event_time"))).cast("double").alias("active_days"),
     ]
-    for i, name in enumerate(top):
-        aggs.append(_count_if(F.col("main_category").eqNullSafe(F.lit(name))).alias(f"cat_{i}"))
+    aggs += [_count_if(F.col("slot") == i).alias(f"cat_{i}") for i in range(category_slots)]
     features = rows.groupBy("user_id").agg(*aggs)
-    for i in range(len(top)):
-        features = features.withColumn(f"cat_{i}", F.col(f"cat_{i}") / F.col("events"))
+    features = features.withColumns({f"cat_{i}": F.col(f"cat_{i}") / F.col("events") for i in range(category_slots)})
     for c in ["events", "sessions", "products", "views", "carts", "purchases", "spend", "active_days"]:
         features = features.withColumn(f"log_{c}", F.log1p(F.greatest(F.col(c), F.lit(0.0))))
     return features

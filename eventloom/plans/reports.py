@@ -33,7 +33,7 @@ def daily_sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conversion_funnel_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Viewing, carting and purchasing sessions per main category, and the conversion."""
-    return analytics.conversion_funnel_by_category(_distinct_history(spark, tables_dir))
+    return analytics.conversion_funnel_by_category(_history(spark, tables_dir))
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

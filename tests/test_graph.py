@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from eventloom.operators.graph import connected_components, coview_components, session_star_edges
 from eventloom.plans import reports
@@ -98,3 +99,23 @@ def test_long_baskets_are_paired_in_chunks(spark):
         for pair in combinations(sorted(items), 2):
             counts[pair] = counts.get(pair, 0) + 1
     assert got == {pair: n for pair, n in counts.items() if n >= 2}
+
+
+def test_long_chains_are_one_component(spark):
+    import random
+
+    falling = list(range(200, 0, -1))
+    shuffled = random.Random(3).sample(range(1000, 1200), 200)
+    links = [pair for chain in (falling, shuffled) for pair in zip(chain, chain[1:])]
+    edges = spark.createDataFrame(links + [(b, a) for a, b in links], "src long, dst long")
+    found = connected_components(edges.select(F.col("src").alias("node")).distinct(), edges)
+    assert {(r.node, r.component) for r in found.collect()} == {(n, 1) for n in falling} | {(n, 1000) for n in shuffled}
+
+
+def test_funnel_keeps_categories_without_steps(spark):
+    from eventloom.operators.analytics import conversion_funnel_by_category
+
+    rows = [("toys.cars", "s", "remove_from_cart"), ("home.lamps", "s", "view"), ("home.lamps", "s", "view")]
+    events = spark.createDataFrame(rows, "category_code string, user_session string, event_type string")
+    found = {tuple(r) for r in conversion_funnel_by_category(events).collect()}
+    assert found == {("toys", 0, 0, 0, None), ("home", 1, 0, 0, 0.0)}
