@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.categories import category_levels
-from eventloom.functions.predicates import is_valid_price
+from eventloom.functions.predicates import blank_to_null, is_valid_price
 
 # Weight of each kind of evidence in a product's vote.
 COVIEW_WEIGHT = 1.0
@@ -41,22 +41,51 @@ def known_product_codes(events: DataFrame) -> DataFrame:
     )
 
 
+def _usual_brands(products: DataFrame) -> DataFrame:
+    """(product_id, brand): each product's most frequent brand, in normal form."""
+    return (
+        products.where(F.col("brand").isNotNull())
+        .groupBy("product_id", _normal_brand(F.col("brand")).alias("brand"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("product_id")
+        .agg(F.max_by("brand", F.struct("n", "brand")).alias("brand"))
+    )
+
+
+def _price_bands(products: DataFrame) -> DataFrame:
+    """(product_id, band): the power of two at or below each product's median price."""
+    return (
+        products.where(is_valid_price(F.col("price")) & (F.col("price") > 0))
+        .groupBy("product_id")
+        .agg(F.percentile_approx("price", 0.5).alias("median_price"))
+        .select("product_id", F.floor(F.log2("median_price")).cast("int").alias("band"))
+    )
+
+
 def infer_missing_categories(events: DataFrame) -> DataFrame:
     """Predicted category path for each product whose category code is always NULL.
 
     Returns ``product_id``, ``predicted_code``, its three levels, ``confidence`` (the
     winning code's share of the product's weighted votes) and ``coview_sessions`` (the
-    sessions that voted).
+    sessions that voted). Empty strings count as NULL. What the votes need of the history,
+    a row per product and one per product viewed in a session, is saved once and read from there.
     """
-    products = events.where(F.col("product_id").isNotNull())
-    known = known_product_codes(products)
-    unknown = products.select("product_id").distinct().join(known, "product_id", "left_anti")
+    products = blank_to_null(events).where(F.col("product_id").isNotNull())
+    facts = (
+        products.select("product_id").distinct()
+        .join(known_product_codes(products), "product_id", "left")
+        .join(_usual_brands(products), "product_id", "left")
+        .join(_price_bands(products), "product_id", "left")
+        .checkpoint()
+    )
+    known = facts.where(F.col("code").isNotNull())
+    unknown = facts.where(F.col("code").isNull())
 
     views = products.where(
         F.coalesce(F.col("event_type") == F.lit("view"), F.lit(False)) & F.col("user_session").isNotNull()
-    ).select("user_session", "product_id").distinct()
-    session_codes = views.join(known, "product_id").select("user_session", "code").distinct()
-    unknown_views = views.join(unknown, "product_id", "left_semi")
+    ).select("user_session", "product_id").distinct().join(facts.select("product_id", "code"), "product_id").checkpoint()
+    session_codes = views.where(F.col("code").isNotNull()).select("user_session", "code").distinct()
+    unknown_views = views.where(F.col("code").isNull()).select("user_session", "product_id")
     coview = (
         unknown_views.join(session_codes, "user_session")
         .groupBy("product_id", "code")
@@ -64,28 +93,11 @@ def infer_missing_categories(events: DataFrame) -> DataFrame:
     )
     coview_sessions = unknown_views.groupBy("product_id").agg(F.count(F.lit(1)).alias("coview_sessions"))
 
-    brands = (
-        products.where(F.col("brand").isNotNull())
-        .groupBy("product_id", _normal_brand(F.col("brand")).alias("brand"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("product_id")
-        .agg(F.max_by("brand", F.struct("n", "brand")).alias("brand"))
-    )
-    brand_codes = known.join(brands, "product_id").groupBy("brand", "code").agg(F.count(F.lit(1)).cast("double").alias("votes"))
-    brand_votes = unknown.join(brands, "product_id").join(_shares(brand_codes, "brand", "votes"), "brand").select(
-        "product_id", "code", "share"
-    )
+    def votes_by(key: str) -> DataFrame:
+        counts = known.where(F.col(key).isNotNull()).groupBy(key, "code").agg(F.count(F.lit(1)).cast("double").alias("votes"))
+        return unknown.select("product_id", key).join(_shares(counts, key, "votes"), key).select("product_id", "code", "share")
 
-    bands = (
-        products.where(is_valid_price(F.col("price")) & (F.col("price") > 0))
-        .groupBy("product_id")
-        .agg(F.percentile_approx("price", 0.5).alias("median_price"))
-        .select("product_id", F.floor(F.log2("median_price")).cast("int").alias("band"))
-    )
-    band_codes = known.join(bands, "product_id").groupBy("band", "code").agg(F.count(F.lit(1)).cast("double").alias("votes"))
-    band_votes = unknown.join(bands, "product_id").join(_shares(band_codes, "band", "votes"), "band").select(
-        "product_id", "code", "share"
-    )
+    brand_votes, band_votes = votes_by("brand"), votes_by("band")
 
     votes = (
         _shares(coview, "product_id", "votes").withColumn("share", F.col("share") * F.lit(COVIEW_WEIGHT))

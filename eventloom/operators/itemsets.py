@@ -72,12 +72,15 @@ def frequent_pairs(events: DataFrame, min_baskets: int = 2, min_support: float =
     chunk_pairs = (
         chunks.select("user_session", "items", F.explode("ids").alias("i"), "ids")
         .select("user_session", "items", "i", F.explode(F.filter("ids", lambda j: j >= F.col("i"))).alias("j"))
-        .repartition("user_session", "i", "j")
         .select(
+            "user_session",
+            "i",
+            "j",
             F.slice("items", F.col("i") * CHUNK + 1, CHUNK).alias("x"),
             F.slice("items", F.col("j") * CHUNK + 1, CHUNK).alias("y"),
-            (F.col("i") == F.col("j")).alias("same"),
         )
+        .repartition("user_session", "i", "j")
+        .select("x", "y", (F.col("i") == F.col("j")).alias("same"))
     )
     pairs = chunk_pairs.select(
         F.explode(F.when(F.col("same"), F.expr(_PAIRS_WITHIN)).otherwise(F.expr(_PAIRS_ACROSS))).alias("p")

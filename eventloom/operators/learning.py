@@ -1,6 +1,5 @@
-"""Models trained on the event history with Spark ML: shopper segments, purchase
-propensity and product recommendations. Features are built with DataFrame aggregates and
-every model is fitted and applied by Spark's distributed implementations.
+"""Models of the event history: shopper segments, purchase propensity and product
+recommendations. Features are built with DataFrame aggregates, and Spark ML fits the models.
 """
 
 from datetime import date, datetime, time, timedelta, timezone
@@ -9,15 +8,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions.categories import category_levels
 from eventloom.functions.dates import utc_date
 from eventloom.functions.predicates import is_valid_price
-from eventloom.operators.ids import dense_index
-from eventloom.operators.topk import top_k_by_dot
 
 
 def _is(event_type: str) -> F.Column:
@@ -194,27 +190,50 @@ def implicit_feedback(events: DataFrame) -> DataFrame:
     )
 
 
-def recommend_products(events: DataFrame, k: int = 10, rank: int = 8, seed: int = 7) -> DataFrame:
-    """Top ``k`` products per user from implicit-feedback ALS.
+# Events after which a user's own mix of categories weighs as much as everybody's.
+PRIOR_EVENTS = 50.0
 
-    Ids are mapped to dense integers for ALS and back. The top ``k`` by predicted score
-    over every product is found exactly, with norm bounds instead of scoring every
-    user and product pair (``eventloom.operators.topk``). Returns ``user_id``, ``rank``
-    (1 is the best), ``product_id`` and ``score``.
+
+def recommend_products(events: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` products per user, by popularity and the user's taste in categories.
+
+    Candidates are the ``k`` most popular products of all and of each main category that
+    the user's feedback touches, so their number doesn't grow with the catalogue. A
+    product's score is its popularity, times how much more often than others the user picks
+    its category. Returns ``user_id``, ``rank`` (1 is the best), ``product_id`` and ``score``.
     """
-    feedback = implicit_feedback(events)
-    users = dense_index(feedback, "user_id", "u")
-    products = dense_index(feedback, "product_id", "p")
-    ratings = feedback.join(users, "user_id").join(products, "product_id").select("u", "p", "strength")
-    als = ALS(
-        rank=rank, maxIter=10, regParam=0.1, alpha=5.0, implicitPrefs=True, nonnegative=True,
-        userCol="u", itemCol="p", ratingCol="strength", coldStartStrategy="drop", seed=seed,
+    feedback = implicit_feedback(events).checkpoint()
+    category = F.coalesce(category_levels(F.col("category_code"))[0], F.lit(""))
+    categories = events.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.mode(category, True).alias("category"))
+    products = (
+        feedback.groupBy("product_id").agg(F.sum("strength").alias("popularity")).join(categories, "product_id").checkpoint()
     )
-    model = als.fit(ratings)
-    best = top_k_by_dot(model.userFactors, model.itemFactors, k)
-    return (
-        best.select(F.col("user").alias("u"), "rank", F.col("item").alias("p"), "score")
-        .join(users, "u")
-        .join(products, "p")
-        .select("user_id", "rank", "product_id", "score")
+    best_first = [F.col("popularity").desc(), F.col("product_id")]
+    in_category = products.withColumn("n", F.row_number().over(Window.partitionBy("category").orderBy(*best_first)))
+    in_category = in_category.where(F.col("n") <= k).drop("n")
+    # At most k rows.
+    overall = [F.struct(*[F.lit(r[c]).alias(c) for c in products.columns]) for r in products.orderBy(*best_first).limit(k).collect()]
+    if not overall:
+        return events.sparkSession.createDataFrame([], "user_id long, rank int, product_id long, score double")
+
+    tastes = feedback.join(products.select("product_id", "category"), "product_id").groupBy("user_id", "category").agg(
+        F.sum("strength").alias("taste")
+    ).checkpoint()
+    users = tastes.groupBy("user_id").agg(F.sum("taste").alias("all_taste"))
+    shares = products.groupBy("category").agg(F.sum("popularity").alias("weight"))
+    total = products.agg(F.sum("popularity")).first()[0]
+
+    popular = users.select("user_id", F.inline(F.array(*overall)))
+    own = tastes.select("user_id", "category").join(in_category, "category").select(popular.columns)
+    share = F.col("weight") / F.lit(total)
+    lift = (F.coalesce("taste", F.lit(0.0)) + F.lit(PRIOR_EVENTS) * share) / (F.col("all_taste") + F.lit(PRIOR_EVENTS)) / share
+    scored = (
+        popular.unionByName(own).distinct()
+        .join(users, "user_id")
+        .join(tastes, ["user_id", "category"], "left")
+        .join(shares, "category")
+        .select("user_id", "product_id", (F.col("popularity") * lift).alias("score"))
     )
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "product_id")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("user_id", "rank", "product_id", "score")

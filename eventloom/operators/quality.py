@@ -1,6 +1,6 @@
 """Data-quality reports: per-column profiles and rows missing from the warehouse."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +47,33 @@ def column_quality(df: DataFrame) -> DataFrame:
     )
 
 
+def reconcile(history: DataFrame, stored: DataFrame, cutoff: datetime) -> DataFrame:
+    """Per UTC date: distinct history rows up to ``cutoff`` that ``stored`` lacks, and
+    distinct stored rows that no history row explains.
+
+    Both tables hold core rows. Grouping their union by all columns finds each distinct
+    row and where it occurs in one shuffle; NULLs, NaNs and both zeros count as equal.
+    """
+    columns = stored.columns
+    rows = (
+        history.withColumns({"in_history": F.lit(True), "in_stored": F.lit(False)})
+        .unionByName(stored.withColumns({"in_history": F.lit(False), "in_stored": F.lit(True)}))
+        .groupBy(*columns)
+        .agg(F.max("in_history").alias("in_history"), F.max("in_stored").alias("in_stored"))
+    )
+    due = F.col("in_history") & F.coalesce(F.col("event_time") <= F.lit(cutoff), F.lit(False))
+    return (
+        rows.groupBy(utc_date(F.col("event_time")).alias("event_date"))
+        .agg(
+            F.count_if(due).alias("history_rows"),
+            F.count_if(due & ~F.col("in_stored")).alias("missing_rows"),
+            F.count_if(F.col("in_stored")).alias("stored_rows"),
+            F.count_if(F.col("in_stored") & ~F.col("in_history")).alias("unexplained_rows"),
+        )
+        .where("history_rows > 0 OR stored_rows > 0")
+    )
+
+
 def late_arrivals(feed_rows: DataFrame, stored: DataFrame, window_day: date) -> DataFrame:
     """Per UTC event date: distinct feed rows, those the stored table lacks, and whether
     the date is the one a daily run reads.

@@ -17,6 +17,7 @@ from eventloom.operators import merge, retention, transforms
 from eventloom.plans.daily import backfill_core, run_daily
 from eventloom.plans.historic import load_historic, run_historic
 from eventloom.plans.staging import Staging
+from eventloom.plans.upkeep import backfill_warehouse, load_staged_records, maintain_core
 from eventloom.plans.warehouse import Warehouse, publish_tables as publish
 from eventloom.plans.workspace import ensure_utc, new_run_dir
 from eventloom.schemas import EVENT_SCHEMA
@@ -155,8 +156,8 @@ def nan_key_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ml_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``ml_data`` rebuilt in full from the warehouse core table, read back."""
-    warehouse = _seeded_warehouse(spark, tables_dir, "ml-rebuild")
-    warehouse.rebuild_ml()
+    warehouse = Warehouse(spark, new_run_dir(spark, "ml-rebuild") + "/warehouse")
+    warehouse.replace("ml_data", transforms.ml_dataset(_events(spark, tables_dir, "core_store")))
     return warehouse.read("ml_data")
 
 
@@ -202,14 +203,11 @@ def publish_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily publish step: per warehouse table, whether it was merged, created or
     skipped and how many rows it gained.
 
-    Only the core and error tables are staged before publishing, so the revenue and
-    free-product tables show as skipped; the core table exists and is merged, the error
-    table does not and is created.
+    The core table exists and is merged; the other three don't and are created.
     """
     warehouse = _seeded_warehouse(spark, tables_dir, "publish")
-    staging = _daily_staging(spark, tables_dir, "publish")
-    staging.stage_core()
-    staging.stage_errors()
+    staging = _staging(spark, "publish")
+    staging.stage_all(ex.daily_extract(_events(spark, tables_dir, "store_events_live"), RUN_DATE))
     return publish(warehouse, staging, "merge")
 
 
@@ -247,6 +245,18 @@ def daily_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill_core(spark, feed, warehouse, root + "/staging", RUN_DATE - timedelta(days=6), RUN_DATE)
 
 
+def warehouse_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All warehouse tables caught up over the seven run dates up to the run date."""
+    warehouse = _seeded_warehouse(spark, tables_dir, "warehouse-backfill")
+    feed, root = _events(spark, tables_dir, "store_events_live"), new_run_dir(spark, "warehouse-backfill")
+    return backfill_warehouse(spark, feed, warehouse, root + "/staging", RUN_DATE - timedelta(days=6), RUN_DATE)
+
+
+def warehouse_maintenance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The core table without expired dates and surplus copies, accounted for per date."""
+    return maintain_core(_seeded_warehouse(spark, tables_dir, "maintenance"), RUN_DATE, WAREHOUSE_DAYS_OLD)
+
+
 # Sources and file formats ---------------------------------------------------------------
 
 
@@ -270,10 +280,23 @@ def partitioned_history_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staged_csv_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged CSV lines parsed into typed events; malformed lines go to a quarantine."""
-    lines = _events(spark, tables_dir, "staged_lines")
-    events, quarantine = csv.parse_staged_lines(lines)
-    quarantine.write.mode("overwrite").parquet(new_run_dir(spark, "staged-csv") + "/quarantine")
-    return events
+    parsed = _parsed_lines(_events(spark, tables_dir, "staged_lines"), new_run_dir(spark, "staged-csv"))
+    return parsed.where("well_formed").select("object_name", "line_no", *EVENT_SCHEMA.fieldNames())
+
+
+def _parsed_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Staged lines parsed once and saved; malformed ones are written to a quarantine too."""
+    csv.parse_staged_lines(lines).write.parquet(root + "/parsed")
+    parsed = lines.sparkSession.read.parquet(root + "/parsed")
+    parsed.where("NOT well_formed").select("object_name", "line_no", "line").write.parquet(root + "/quarantine")
+    return parsed
+
+
+def staged_files_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All staged CSV files loaded into the warehouse core table, with an audit row per file."""
+    warehouse = _seeded_warehouse(spark, tables_dir, "staged-files")
+    lines, root = _events(spark, tables_dir, "staged_lines"), new_run_dir(spark, "staged-files")
+    return load_staged_records(warehouse, lines, _parsed_lines(lines, root), root)
 
 
 def staged_csv_inferred_read(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ The history reports read ``store_events``; the quality reports compare it with t
 feed and the warehouse core table.
 """
 
-from datetime import timedelta
+from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.predicates import blank_to_null
-from eventloom.operators import analytics, approx, category_inference, graph, itemsets, learning, quality
+from eventloom.operators import analytics, approx, category_inference, graph, itemsets, journeys, learning, quality
 from eventloom.operators.transforms import core_events
 from eventloom.plans.etl import RUN_DATE
 from eventloom.plans.workspace import ensure_utc
@@ -36,6 +36,25 @@ def conversion_funnel_by_category(spark: SparkSession, tables_dir: str) -> DataF
     return analytics.conversion_funnel_by_category(_history(spark, tables_dir))
 
 
+def session_funnel_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median time per main category from a session's first view to cart and purchase."""
+    return journeys.session_funnel_timing(_history(spark, tables_dir))
+
+
+def purchase_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The views and sessions that led to each purchase on the marketplace."""
+    ensure_utc(spark)
+    return journeys.purchase_journeys(read_table(spark, tables_dir, "market_events").distinct())
+
+
+def warehouse_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date, where the marketplace's core table and its event history disagree."""
+    ensure_utc(spark)
+    history = core_events(blank_to_null(read_table(spark, tables_dir, "market_events")))
+    cutoff = datetime.combine(RUN_DATE - timedelta(days=1), time(0), tzinfo=timezone.utc)
+    return quality.reconcile(history, read_table(spark, tables_dir, "market_core"), cutoff)
+
+
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row per shopping session."""
     return analytics.session_summary(_distinct_history(spark, tables_dir))

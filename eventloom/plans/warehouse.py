@@ -3,6 +3,9 @@
 Tables with an ``event_time`` are Parquet folders partitioned by ``event_date`` (its UTC
 date), so a daily merge reads only the dates of its batch. ``free_product_data`` has no
 time and is one folder.
+
+A table has two places. Replacing it writes the one not in use, and readers take the place
+completed last, so the old rows stay readable until the new ones are complete.
 """
 
 from dataclasses import dataclass
@@ -15,7 +18,7 @@ from eventloom.functions.dates import utc_date
 from eventloom.operators.merge import DATE_PARTITION, align_columns, rows_not_stored
 from eventloom.operators.transforms import ml_dataset
 from eventloom.schemas import WAREHOUSE_SCHEMAS
-from eventloom.sources.tables import read_optional
+from eventloom.sources.tables import completed_at, read_optional
 
 PUBLISHED_TABLES = ["core_data", "revenue_data", "free_product_data", "error_values"]
 ML_TABLE = "ml_data"
@@ -35,14 +38,22 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _places(self, table: str) -> list[str]:
+        """Both places of a table, the one in use first."""
+        places = [f"{self.root}/{table}", f"{self.root}/{table}.other"]
+        return sorted(places, key=lambda place: -(completed_at(self.spark, place) or 0))
+
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """Where the table's rows are now."""
+        return self._places(table)[0]
 
     def is_dated(self, table: str) -> bool:
         return "event_time" in WAREHOUSE_SCHEMAS[table].fieldNames()
 
     def read_stored(self, table: str) -> DataFrame | None:
         """The stored table with its partition column, or None if it does not exist."""
+        if completed_at(self.spark, self.path(table)) is None:
+            return None
         schema = WAREHOUSE_SCHEMAS[table]
         if self.is_dated(table):
             schema = T.StructType(schema.fields + [T.StructField(DATE_PARTITION, T.DateType(), True)])
@@ -56,24 +67,26 @@ class Warehouse:
         return df.select(*WAREHOUSE_SCHEMAS[table].fieldNames())
 
     def _write(self, table: str, df: DataFrame, mode: str) -> int:
-        """Write rows and return how many were written, counted while writing."""
+        """Write rows and return how many were written, counted while writing.
+
+        They are counted behind the last shuffle, so a map task that runs again after an
+        executor is lost counts nothing twice.
+        """
         columns = WAREHOUSE_SCHEMAS[table].fieldNames()
         df = align_columns(df, columns)
+        current, spare = self._places(table)
+        path = spare if mode == "overwrite" and completed_at(self.spark, current) is not None else current
         obs = Observation(f"rows_{table}")
-        plain = df
-        df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        rows = F.count(F.lit(1)).alias("rows")
         if self.is_dated(table):
             # Rebalancing by date lets adaptive execution cut a busy date into several
             # files and merge quiet ones, instead of one file per date and task.
             df = df.withColumn(DATE_PARTITION, utc_date(F.col("event_time"))).hint("rebalance", DATE_PARTITION)
-            df.write.mode(mode).partitionBy(DATE_PARTITION).parquet(self.path(table))
+            df.observe(obs, rows).write.mode(mode).partitionBy(DATE_PARTITION).parquet(path)
         else:
-            df.write.mode(mode).parquet(self.path(table))
-        try:
-            return int(obs.get["rows"])
-        except Exception:
-            # A plan without partitions (an empty local batch) reports no metrics.
-            return plain.count()
+            df.observe(obs, rows).write.mode(mode).parquet(path)
+        # A plan without partitions (an empty batch) reports no metrics.
+        return int(obs.get.get("rows", 0))
 
     def merge(self, table: str, batch: DataFrame) -> LoadResult:
         """Append the distinct batch rows that the table does not hold yet.
@@ -88,7 +101,11 @@ class Warehouse:
         time_col = "event_time" if self.is_dated(table) else None
         new_rows = rows_not_stored(batch, stored, time_col)
         # The new rows are computed from the stored files before the append lists them.
-        return LoadResult(table, self._write(table, new_rows, "append"), "merged")
+        return LoadResult(table, self.append(table, new_rows), "merged")
+
+    def append(self, table: str, rows: DataFrame) -> int:
+        """Add ``rows`` as they are to an existing table and return how many they were."""
+        return self._write(table, rows, "append")
 
     def replace(self, table: str, batch: DataFrame) -> LoadResult:
         """Replace the table with ``batch``; earlier loads are discarded."""

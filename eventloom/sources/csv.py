@@ -1,5 +1,7 @@
 """Headered CSV: a lossless writer and reader, inferred reads, and staged-line parsing."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,9 +22,8 @@ _COMMON_CSV_OPTIONS = {
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
 }
-# On reading, the parser marks an empty unquoted field with this control character, which
-# Spark then reads as NULL; a quoted "" stays an empty string. Records may span lines.
-_READ_CSV_OPTIONS = {**_COMMON_CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true", "mode": "FAILFAST"}
+# Records may span lines.
+_READ_CSV_OPTIONS = {**_COMMON_CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -36,7 +37,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = EVENT_SCHEMA
     ``multiLine`` lets a quoted value hold line breaks; such files are read whole by one
     task each, so write them as many moderate files rather than one large one.
     """
-    return spark.read.schema(schema).options(**_READ_CSV_OPTIONS).csv(path)
+    # The parser marks an empty unquoted field with this text, which Spark then reads as
+    # NULL; a quoted "" stays an empty string. A marker new in each read equals no value.
+    null_marker = f"null-{uuid.uuid4().hex}"
+    return spark.read.schema(schema).options(**_READ_CSV_OPTIONS, nullValue=null_marker).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -79,14 +83,13 @@ def _field_text(token: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def parse_staged_lines(staged_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse headered CSV lines into typed events and a quarantine of malformed lines.
+def parse_staged_lines(staged_lines: DataFrame) -> DataFrame:
+    """Parse headered CSV lines into typed events, each marked as well-formed or not.
 
     Input columns: ``object_name``, ``line_no``, ``line``; line 0 of each object is its
-    header and is skipped. Returns ``(events, quarantine)``. Events hold ``object_name``,
-    ``line_no`` and the nine typed columns, one row per well-formed record, repeats kept.
-    The quarantine holds ``object_name``, ``line_no`` and ``line`` of every line with a
-    wrong field count, an unclosed quote or a value that does not convert to its type.
+    header and is skipped. Returns these columns, the nine typed ones and ``well_formed``,
+    one row per record, repeats kept. A line with a wrong field count, an unclosed quote or
+    a value that does not convert to its type is malformed.
     Each line is checked by one regular expression and cut into tokens by another; the
     rest is string functions, all inside Spark's generated code with no Python.
     """
@@ -121,14 +124,11 @@ def parse_staged_lines(staged_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         else:
             value = text
         values.append(value.alias(name))
-    parsed = F.struct(*values, F.coalesce(good, F.lit(False)).alias("__good"))
+    parsed = F.struct(*values, F.coalesce(good, F.lit(False)).alias("well_formed"))
     # Unpacking the parsed struct through ``inline`` keeps the whole parse in one
     # projection: the filters below stay above it instead of being pushed down with the
     # parse expressions copied into them, so each line is parsed once.
-    checked = texts.select("object_name", "line_no", "line", F.inline(F.array(parsed)))
-    events = checked.where("__good").select("object_name", "line_no", *EVENT_COLUMNS)
-    quarantine = checked.where(~F.col("__good")).select("object_name", "line_no", "line")
-    return events, quarantine
+    return texts.select("object_name", "line_no", "line", F.inline(F.array(parsed)))
 
 
 def write_lines_as_files(lines: DataFrame, path: str) -> None:

@@ -14,7 +14,11 @@ from eventloom.schemas import EVENT_SCHEMA
 
 def jdbc_options(url: str, table: str, user: str | None = None, password: str | None = None,
                  driver: str | None = None, fetchsize: int = 10_000) -> dict[str, str]:
-    """Reader options for one table; ``fetchsize`` bounds the rows held per round trip."""
+    """Reader options for one table; ``fetchsize`` bounds the rows held per round trip.
+
+    MySQL heeds it only if the address sets ``useCursorFetch=true``; without that, a task
+    holds all the rows that it reads.
+    """
     options = {"url": url, "dbtable": table, "fetchsize": str(fetchsize)}
     if user is not None:
         options["user"] = user

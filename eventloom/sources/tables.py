@@ -10,6 +10,8 @@ TABLE_SCHEMAS = {
     "store_events": EVENT_SCHEMA,
     "store_events_live": EVENT_SCHEMA,
     "core_store": CORE_SCHEMA,
+    "market_events": EVENT_SCHEMA,
+    "market_core": CORE_SCHEMA,
     "staged_lines": STAGED_LINE_SCHEMA,
     "cache_objects": OBJECT_LISTING_SCHEMA,
 }
@@ -48,6 +50,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def completed_at(spark: SparkSession, path: str) -> int | None:
+    """When the dataset at ``path`` was last written in full, by Spark's success marker."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(marker).getModificationTime() if fs.exists(marker) else None
+
+
 def read_optional(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame | None:
     """The dataset at ``path``, or None when the location does not exist.
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "eventloom" / "plans" / "sql"
-TABLES = ["store_events", "store_events_live", "core_store", "staged_lines", "cache_objects"]
+TABLES = ["store_events", "store_events_live", "core_store", "staged_lines", "cache_objects", "market_events", "market_core"]
 
 
 def normal(value):

@@ -23,6 +23,7 @@ def odd_events(spark):
         (t, "cart", 3, 7, 'x,"y"', "line\nbreak", float("nan"), 9, "s3"),
         (t, "cart", 4, 7, "\\N", "Ünïcødé ✓", float("inf"), 9, "s\\"),
         (None, "purchase", 5, 7, "  ", "007", 0.0, 9, '"'),
+        (None, "purchase", 6, 7, "\0", "a\0", 0.0, 9, "s4"),
     ]
     return spark.createDataFrame(rows, EVENT_SCHEMA)
 
@@ -121,7 +122,8 @@ def test_staged_lines_parse_like_a_plain_parser(spark, data_dir):
         STAGED_LINE_SCHEMA,
     )
     everything = lines.unionByName(extra)
-    events, quarantine = csv.parse_staged_lines(everything)
+    parsed = csv.parse_staged_lines(everything)
+    events, quarantine = parsed.where("well_formed").drop("line", "well_formed"), parsed.where("NOT well_formed").select("object_name", "line_no", "line")
     expected_good, expected_bad = [], []
     for r in everything.where(F.col("line_no") > 0).collect():
         parsed = parse_line(r.line)

@@ -44,6 +44,25 @@ def test_recommendations_hit_later_carts_more_than_chance(history):
     assert hits / judged.count() > 3 * chance
 
 
+def test_recommendations_hit_later_carts_more_than_popular_products(spark, data_dir):
+    history = read_table(spark, os.path.join(data_dir, "sf0.01"), "market_events").distinct().checkpoint()
+    cut = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    train = history.where(F.col("event_time") < F.lit(cut))
+    later = (
+        history.where((F.col("event_time") >= F.lit(cut)) & F.col("event_type").isin("cart", "purchase"))
+        .select("user_id", "product_id")
+        .distinct()
+    )
+    recs = learning.recommend_products(train, k=10)
+    per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("product_id").alias("d"))
+    assert per_user.where((F.col("n") > 10) | (F.col("n") != F.col("d"))).count() == 0
+    judged = later.join(recs.select("user_id").distinct(), "user_id", "left_semi")
+    hits = judged.join(recs, ["user_id", "product_id"], "left_semi").count()
+    strength = learning.implicit_feedback(train).groupBy("product_id").agg(F.sum("strength").alias("strength"))
+    popular = judged.join(strength.orderBy(F.desc("strength")).limit(10), "product_id", "left_semi").count()
+    assert hits > popular > 0
+
+
 def test_user_segments_cover_every_user_once(history):
     segments = learning.user_segments(history, k=4)
     users = history.where(F.col("user_id").isNotNull()).select("user_id").distinct().count()

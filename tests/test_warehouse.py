@@ -1,5 +1,6 @@
 """Warehouse loads: reruns, first loads, missing inputs, schema drift and empty days."""
 
+import os
 import tempfile
 from datetime import date
 
@@ -10,9 +11,12 @@ from eventloom.operators.merge import SchemaMismatch
 from eventloom.plans.daily import backfill_core, run_daily
 from eventloom.plans.historic import run_historic
 from eventloom.plans.staging import Staging
+from eventloom.operators.transforms import core_events
+from eventloom.plans.upkeep import backfill_warehouse, load_staged_records
 from eventloom.plans.warehouse import Warehouse
 from eventloom.schemas import CORE_SCHEMA, EVENT_SCHEMA
-from eventloom.sources import snapshots
+from eventloom.sources import csv, snapshots
+from eventloom.sources.tables import read_table
 from tests.edge_rows import edge_events
 
 D = date(2024, 1, 15)
@@ -39,7 +43,67 @@ def test_historic_then_two_daily_runs_then_rerun(spark):
     again = run_daily(spark, events, warehouse, root + "/d", D)
     assert {r.table_name: r.rows_added for r in again.collect()}["core_data"] == 0
     assert totals(again) == totals(first)
-    assert not any(p.startswith(root + "/h/") for p in [])
+    assert Staging(spark, root + "/h", D).read_if_present("core_data") is None
+    assert Staging(spark, root + "/d", D).read_if_present("core_data") is not None
+
+
+def test_a_failed_replace_leaves_the_old_rows(spark):
+    warehouse = Warehouse(spark, fresh("replace") + "/warehouse")
+    one = spark.createDataFrame([(1, "x", 0.0)], "product_id long, brand string, price double")
+    assert warehouse.replace("free_product_data", one).rows_added == 1
+    failing = one.withColumn("brand", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.replace("free_product_data", failing)
+    assert warehouse.read("free_product_data").collect() == one.collect()
+    # New rows may come from the table that they replace.
+    assert warehouse.replace("free_product_data", warehouse.read("free_product_data").unionAll(one)).rows_added == 2
+    assert warehouse.count("free_product_data") == 2
+
+
+def test_full_backfill_equals_daily_runs_and_resumes(spark):
+    events, root = edge_events(spark), fresh("catch-up")
+    daily, caught_up = Warehouse(spark, root + "/daily"), Warehouse(spark, root + "/caught-up")
+    first, last = date(2024, 1, 14), date(2024, 1, 15)
+    expected = {}
+    for day in (first, last):
+        for r in run_daily(spark, events, daily, root + "/d", day).collect():
+            expected[day, r.table_name] = (r.rows_added, r.rows_total)
+    # A run that stopped after it had added the first date's core rows.
+    stopped = Staging(spark, root + "/b", first)
+    with pytest.raises(RuntimeError):
+        class Stops(Warehouse):
+            def merge(self, table, batch):
+                if table == "revenue_data":
+                    raise RuntimeError("stopped")
+                return super().merge(table, batch)
+
+        backfill_warehouse(spark, events, Stops(spark, root + "/caught-up"), root + "/b", first, last)
+    assert stopped.read_if_present("core_data") is not None
+    for _ in range(2):
+        log = backfill_warehouse(spark, events, caught_up, root + "/b", first, last).collect()
+        got = {(r.run_date, r.table_name): (r.rows_added, r.rows_total) for r in log}
+        assert got == {key: n for key, n in expected.items() if key != (first, "ml_data")}
+
+
+def test_staged_files_are_credited_once(spark, data_dir):
+    lines = read_table(spark, os.path.join(data_dir, "odd"), "staged_lines")
+    # The same records once more under a later name, and a file with only a header.
+    again = lines.withColumn("object_name", F.concat(F.lit("z"), "object_name"))
+    header = spark.createDataFrame([("header", 0, "event_time")], "object_name string, line_no long, line string")
+    lines = lines.unionByName(again).unionByName(header)
+    root = fresh("staged")
+    warehouse = Warehouse(spark, root + "/warehouse")
+    parsed = csv.parse_staged_lines(lines)
+    core = core_events(parsed.where("well_formed")).distinct().checkpoint()
+    known = core.limit(3).checkpoint()
+    warehouse.replace("core_data", known.unionAll(known))
+    report = load_staged_records(warehouse, lines, parsed, root + "/work").collect()
+    assert sum(r.rows_added for r in report) == core.count() - 3 == warehouse.count("core_data") - 6
+    assert sum(r.records for r in report) == lines.where("line_no > 0").count()
+    assert sum(r.malformed for r in report) == parsed.where("NOT well_formed").count() > 0
+    assert all(r.rows_added == 0 for r in report if r.object_name.startswith("z") or r.object_name == "header")
+    assert len(report) == lines.select("object_name").distinct().count()
+    assert sum(r.rows_added for r in load_staged_records(warehouse, lines, parsed, root + "/again").collect()) == 0
 
 
 def test_first_load_copies_the_batch_as_it_is(spark):
