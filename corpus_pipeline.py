@@ -41,8 +41,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, with the text that they decode to."""
     tokenizer = entries.tokenizer_file(spark, "byte_bpe_multi_50k.tiktoken")
-    decoded = encode.decode_documents(encode.encode_documents(docs, tokenizer), tokenizer)
-    return decoded.select("doc_id", "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.col("decoded").cast("string").alias("text"))
+    return encode.round_trip(docs, tokenizer).select("doc_id", "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.col("decoded").cast("string").alias("text"))
 
 
 STAGES = [

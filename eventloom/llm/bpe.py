@@ -61,23 +61,41 @@ def read_file(spark: SparkSession, path: str) -> bytes:
         return file.read()
 
 
-def model_from_json(data: bytes) -> tuple[models.BPE, list[bytes]]:
-    """The BPE model of a tokenizers JSON file and the bytes of each id."""
-    parsed = json.loads(data)
-    own, special = parsed["model"], {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
+def is_json(data: bytes) -> bool:
+    """Whether a tokenizer file is a tokenizers JSON rather than a .tiktoken rank file."""
+    return data.lstrip()[:1] == b"{"
+
+
+def token_bytes(data: bytes) -> list[bytes]:
+    """The bytes of each id of either kind of tokenizer file; unused ids have none."""
+    if is_json(data):
+        parsed = json.loads(data)
+        special = {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
+        tokens = {i: to_bytes(t) for t, i in parsed["model"]["vocab"].items() if i not in special} | special
+    else:
+        tokens = {i: t for t, i in _ranks(data).items()}
+    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+
+
+def _ranks(data: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(t): int(i) for t, i in map(bytes.split, data.splitlines())}
+
+
+def model_from_json(data: bytes) -> models.BPE:
+    """The BPE model of a tokenizers JSON file."""
+    own = json.loads(data)["model"]
     merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in own["merges"]]
     # Encoder keeps pieces itself; a second cache would only cost time.
-    model = models.BPE(vocab=own["vocab"], merges=merges, ignore_merges=own.get("ignore_merges", False), cache_capacity=0)
-    return model, _by_id({i: to_bytes(t) for t, i in own["vocab"].items() if i not in special} | special)
+    return models.BPE(vocab=own["vocab"], merges=merges, ignore_merges=own.get("ignore_merges", False), cache_capacity=0)
 
 
-def model_from_ranks(data: bytes) -> tuple[models.BPE, list[bytes]]:
-    """A BPE model that merges as the ranks of a .tiktoken file say, and the bytes of each id.
+def model_from_ranks(data: bytes) -> models.BPE:
+    """A BPE model that merges as the ranks of a .tiktoken file say.
 
     A rank file allows every pair of tokens whose joined bytes are a token, lowest rank
     first, and takes a piece that is itself a token whole.
     """
-    ranks = {base64.b64decode(t): int(i) for t, i in map(bytes.split, data.splitlines())}
+    ranks = _ranks(data)
     merges = [
         (to_characters(token[:cut]), to_characters(token[cut:]))
         for token in sorted(ranks, key=ranks.get)
@@ -85,11 +103,7 @@ def model_from_ranks(data: bytes) -> tuple[models.BPE, list[bytes]]:
         if token[:cut] in ranks and token[cut:] in ranks
     ]
     vocab = {to_characters(t): i for t, i in ranks.items()}
-    return models.BPE(vocab=vocab, merges=merges, ignore_merges=True, cache_capacity=0), _by_id({i: t for t, i in ranks.items()})
-
-
-def _by_id(tokens: dict[int, bytes]) -> list[bytes]:
-    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+    return models.BPE(vocab=vocab, merges=merges, ignore_merges=True, cache_capacity=0)
 
 
 class Encoder:

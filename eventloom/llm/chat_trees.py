@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.llm.encode import decode, encoder_of, load_tokenizer
+from eventloom.llm.encode import decode, encoder_of, token_table
 from eventloom.llm.texts import map_rows
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -104,7 +104,7 @@ def unpack_conversations(packs: DataFrame, tokenizer: bytes) -> DataFrame:
     """``same``, ``turns``, ``learned`` (the text to be learned) and ``formatted`` per packed conversation."""
 
     def unpacked(given):
-        table, pack, held = load_tokenizer(tokenizer)[1], None, []
+        table, pack, held = token_table(tokenizer), None, []
         for own_pack, start, attends, ids, learned, same in given:
             held = held if own_pack == pack else []
             pack = own_pack

@@ -10,15 +10,15 @@ from eventloom.llm.texts import id_and_text, map_rows
 
 
 @lru_cache(maxsize=1)
-def load_tokenizer(tokenizer: bytes) -> tuple:
-    """The BPE model and the bytes of each id, from the content of either kind of file."""
-    return bpe.model_from_json(tokenizer) if tokenizer.lstrip()[:1] == b"{" else bpe.model_from_ranks(tokenizer)
+def token_table(tokenizer: bytes) -> list[bytes]:
+    """The bytes of each id, kept from task to task."""
+    return bpe.token_bytes(tokenizer)
 
 
 @lru_cache(maxsize=1)
 def encoder_of(tokenizer: bytes) -> bpe.Encoder:
     """A worker's encoder, kept from task to task with the pieces that it knows."""
-    return bpe.Encoder(load_tokenizer(tokenizer)[0])
+    return bpe.Encoder(bpe.model_from_json(tokenizer) if bpe.is_json(tokenizer) else bpe.model_from_ranks(tokenizer))
 
 
 def encode_documents(
@@ -34,7 +34,7 @@ def encode_documents(
     """
 
     def rows(given):
-        encoder, table = encoder_of(tokenizer), load_tokenizer(tokenizer)[1]
+        encoder, table = encoder_of(tokenizer), token_table(tokenizer) if offsets else []
         for doc_id, text in given:
             ids = encoder.encode(text)
             yield (doc_id, ids, char_starts(ids, table)) if offsets else (doc_id, ids)
@@ -51,13 +51,30 @@ def decode_documents(encoded: DataFrame, tokenizer: bytes) -> DataFrame:
     """
 
     def rows(given):
-        table = load_tokenizer(tokenizer)[1]
+        table = token_table(tokenizer)
         for doc_id, ids in given:
             yield doc_id, ids, decode(ids or b"", table)
 
     return map_rows(encoded.select("doc_id", "ids"), rows, "doc_id long, ids binary, decoded binary", lambda r: 3 * len(r[2]))
 
 
+def round_trip(docs: DataFrame, tokenizer: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id``, ``ids`` and the ``decoded`` bytes of those ids, for every document's whole text.
+
+    The same as decode_documents over encode_documents, but each task needs one Python worker
+    instead of two and the ids cross to Python once.
+    """
+
+    def rows(given):
+        encoder, table = encoder_of(tokenizer), token_table(tokenizer)
+        for doc_id, text in given:
+            ids = encoder.encode(text)
+            yield doc_id, ids, decode(ids, table)
+
+    schema = "doc_id long, ids binary, decoded binary"
+    return map_rows(id_and_text(docs, id_col, text_col), rows, schema, lambda r: len(r[1]) + len(r[2]))
+
+
 def id_list(ids: bytes) -> list[int]:
     return array("I", ids).tolist()
 

@@ -47,8 +47,7 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of each document and digests of its ids and of the text decoded from them."""
     tokenizer = tokenizer_file(spark, "byte_bpe_multi_50k.tiktoken")
-    encoded = encode.encode_documents(read_documents(spark, tables_dir), tokenizer)
-    return encode.decode_documents(encoded, tokenizer).select(
+    return encode.round_trip(read_documents(spark, tables_dir), tokenizer).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Rows of a batch that are Python objects at a time.
+ROWS_AT_ONCE = 64
 # Rows leave a task in Arrow batches of about this many bytes, however long single texts are.
 OUTPUT_BYTES = 8 << 20
 
@@ -43,6 +45,13 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows one by one; a batch can hold thousands of long texts, so only a few are copied out at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield from zip(*(c.to_pylist() for c in batch.slice(start, ROWS_AT_ONCE).columns), strict=True)
+
+
 def map_rows(
     df: DataFrame,
     rows: Callable[[Iterator[tuple]], Iterable[tuple]],
@@ -58,7 +67,6 @@ def map_rows(
     arrow = to_arrow_schema(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-        yield from as_batches(rows(given), arrow, weight)
+        yield from as_batches(rows(_rows_of(batches)), arrow, weight)
 
     return df.mapInArrow(run, out)

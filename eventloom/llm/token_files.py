@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm.encode import encoder_of, load_tokenizer
+from eventloom.llm.encode import encoder_of, token_table
 from eventloom.llm.texts import id_and_text, map_rows
 
 # A block is closed once it holds this many ids; a longer document is a block of its own.
@@ -84,10 +84,12 @@ def write_token_file(
     repeated rows are written as often as they occur. An empty table gives an empty file.
     """
 
+    largest = max(len(token_table(tokenizer)) - 1, end_id)
+
     def blocks(given):
-        encoder, table = encoder_of(tokenizer), load_tokenizer(tokenizer)[1]
+        encoder = encoder_of(tokenizer)
         part, written = TaskContext.get().partitionId(), 0
-        kind = np.dtype("<u2" if max(len(table) - 1, end_id) < 1 << 16 else "<u4")
+        kind = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         end = int(end_id).to_bytes(4, "little")
         doc_ids, ids, lengths, held = [], [], [], 0
 
