@@ -31,13 +31,18 @@ def session_star_edges(pairs: DataFrame, group_col: str, node_col: str) -> tuple
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame | None, edges: DataFrame) -> DataFrame:
     """(``node``, ``component``): each node with the smallest node of its component.
 
-    ``edges`` must hold both directions of every link. Runs until a round changes no label.
+    ``edges`` must hold both directions of every link. ``nodes`` may repeat; without it, only
+    nodes with an edge are listed. Runs until a round changes no label.
     """
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     edges = edges.select("src", "dst").checkpoint()
+    # Every node starts with the smallest of itself and its neighbours.
+    near = edges.select(F.col("src").alias("node"), F.least("src", "dst").alias("label"))
+    if nodes is not None:
+        near = near.unionByName(nodes.select("node", F.col("node").alias("label")))
+    labels = near.groupBy("node").agg(F.min("label").alias("label")).checkpoint()
     while True:
         offers = (
             edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst")
@@ -50,14 +55,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         taken = offers.select(F.explode(F.array("node", "label")).alias("node"), "offer")
         hooked = (
             labels.join(taken.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-            .select("node", F.least("label", "offer").alias("label"))
+            .select("node", F.least("label", "offer").alias("label"), F.col("label").alias("old"))
         )
         parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("parent"))
-        jumped = hooked.join(parents, "label").select("node", F.col("parent").alias("label")).checkpoint()
-        before = labels.select("node", F.col("label").alias("old"))
-        if jumped.join(before, "node").where("label != old").isEmpty():
-            return jumped.select("node", F.col("label").alias("component"))
-        labels = jumped
+        jumped = hooked.join(parents, "label").select("node", F.col("parent").alias("label"), "old").checkpoint()
+        labels = jumped.select("node", "label")
+        if jumped.where("label != old").isEmpty():
+            return labels.withColumnRenamed("label", "component")
 
 
 def coview_components(events: DataFrame) -> DataFrame:
