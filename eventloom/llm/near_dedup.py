@@ -156,10 +156,9 @@ def confirmed(links: DataFrame, texts: DataFrame, n: int) -> DataFrame:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    return connected_components(both.select(F.col("src").alias("node")).distinct(), both)
+    # Exploding keeps the number of partitions; a union of both directions would double it.
+    both = F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")), F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))
+    return connected_components(None, links.select(F.inline(both)))
 
 
 def near_duplicates(
@@ -197,7 +196,11 @@ def near_duplicates(
         .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
         .select("a", "b")
     )
-    groups = _components(first.unionByName(confirmed(apart, texts, shingle_words)))
+    joining = confirmed(apart, texts, shingle_words).checkpoint()
+    if not joining.isEmpty():
+        # The groups so far stand in for the links that made them.
+        stars = groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = _components(stars.unionByName(joining))
 
     placed = nodes.join(groups, "node", "left").select("same", F.coalesce("component", "node").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
