@@ -7,15 +7,20 @@ short documents agree as often as long ones. Bands of a few bins each form the k
 buckets; two documents of 80 % similarity miss each other in all of them with a probability of
 about 1 in 60,000.
 
-No bucket emits all its pairs. Documents of equal sets are one node. In a bucket every
-document is linked with its centre and with the one it resembles most, so candidates grow
-with the number of documents. All of them that could join two groups are then
-confirmed on the full sets: first each document's likeliest links, then those that still
-lead from one group to another.
+Documents of equal sets are one node. In a bucket every document is first linked with its
+centre and with the one it resembles most, so these candidates grow with the number of
+documents. All of them that could join two groups are confirmed on the full sets: first each
+document's likeliest links, then those that still lead from one group to another.
+
+Two groups can also hang together by a link that is nobody's likeliest. Buckets that hold
+documents of several groups are therefore searched again, every document against all those of
+other groups, and what looks alike is confirmed as well. Pairs within a group are never
+listed, however large it is.
 """
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +37,7 @@ BANDS, BAND_BINS = 28, 5
 BINS = BANDS * BAND_BINS
 # Bytes of the signature that estimate similarity within a bucket, and how many must agree.
 SKETCH, LEAST_AGREED = 32, 15
-# Documents of a bucket that are compared with each other at a time.
+# Documents of a bucket that are compared with each other, or with as many others, at a time.
 BLOCK = 1024
 # A document's links that are confirmed first.
 FIRST_LINKS = 2
@@ -94,8 +99,26 @@ def signed_documents(rows: DataFrame, n: int) -> DataFrame:
     return map_rows(rows, signed, _SIGNED, lambda row: 8 * BANDS + 80)
 
 
+def _alike(marks: np.ndarray, sizes: np.ndarray, other_marks: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    """How many sketch bytes agree, for each document with each other one; 0 where the sizes rule a link out."""
+    alike = np.zeros((len(marks), len(other_marks)), np.uint8)
+    for one, other in zip(marks.T, other_marks.T, strict=True):
+        alike += one[:, None] == other
+    sizes = sizes[:, None]
+    alike[100 * np.minimum(sizes, other_sizes) < PERCENT * np.maximum(sizes, other_sizes)] = 0
+    return alike
+
+
+def _links(a: np.ndarray, b: np.ndarray, agreed: np.ndarray) -> dict[str, np.ndarray]:
+    return {"a": np.minimum(a, b), "b": np.maximum(a, b), "agreed": agreed.astype(np.int32)}
+
+
 def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(``a``, ``b``, ``agreed``) for documents that share a bucket and look alike."""
+    """(``a``, ``b``, ``agreed``) for documents that share a bucket and look alike.
+
+    Where more than two share it, not all pairs are looked at; each document ``a`` of such a
+    bucket is also listed with the bucket's ``key``, which is null for links.
+    """
     batches = [b for b in batches if b.num_rows]
     if not batches:
         return
@@ -115,11 +138,7 @@ def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             # The first documents of the bucket belong to every block and hold the blocks together.
             own = np.arange(at, min(end, at + BLOCK))
             own = own if at == start else np.concatenate([np.arange(start, start + 16), own])
-            alike = np.zeros((len(own), len(own)), np.uint8)
-            for column in marks[own].T:
-                alike += column[:, None] == column
-            n = size[own]
-            alike[100 * np.minimum(n[:, None], n) < PERCENT * np.maximum(n[:, None], n)] = 0
+            alike = _alike(marks[own], size[own], marks[own], size[own])
             np.fill_diagonal(alike, 0)
             rows, nearest = np.arange(len(own)), alike.argmax(1)
             found.append((doc[own], doc[own[nearest]], alike[rows, nearest]))
@@ -127,16 +146,78 @@ def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for a, b, agreed in found:
         near = (agreed >= LEAST_AGREED) & (a != b)
         if near.any():
-            a, b = a[near], b[near]
-            columns = [np.minimum(a, b), np.maximum(a, b), agreed[near].astype(np.int32)]
-            yield pa.record_batch([pa.array(c) for c in columns], names=["a", "b", "agreed"])
+            columns = _links(a[near], b[near], agreed[near])
+            yield pa.record_batch(columns | {"key": pa.nulls(int(near.sum()), pa.int64())})
+    crowded = np.repeat(ends - starts > 2, ends - starts)
+    if n := int(crowded.sum()):
+        empty = {"b": pa.nulls(n, pa.int64()), "agreed": pa.nulls(n, pa.int32())}
+        yield pa.record_batch({"a": doc[crowded]} | empty | {"key": key[crowded]})
 
 
-def candidate_links(signed: DataFrame) -> DataFrame:
-    """Links worth confirming between documents of different sets, each once."""
+def candidate_links(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links worth confirming between documents of different sets, each once, and the members
+    (``key``, ``doc_id``) of the buckets that may hold more of them."""
     keyed = signed.select(F.explode("keys").alias("key"), "doc_id", "n_shingles", "s0", "s1", "s2", "s3")
-    links = keyed.repartition("key").mapInArrow(_bucket_links, "a long, b long, agreed int")
-    return links.groupBy("a", "b").agg(F.max("agreed").alias("agreed"))
+    found = keyed.repartition("key").mapInArrow(_bucket_links, "a long, b long, agreed int, key long").checkpoint()
+    links = found.where("key IS NULL").groupBy("a", "b").agg(F.max("agreed").alias("agreed"))
+    return links, found.where("key IS NOT NULL").select("key", F.col("a").alias("doc_id"))
+
+
+def _crossing_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(``a``, ``b``, ``agreed``) for documents of different groups that look alike.
+
+    Rows are sorted by their first three columns, which name two blocks of a bucket.
+    """
+    held = np.empty((0, 11), np.int64)
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held = np.concatenate([held, np.column_stack([c.to_numpy() for c in batch.columns])])
+        bounds = [0, *(np.flatnonzero((held[1:, :3] != held[:-1, :3]).any(1)) + 1).tolist()]
+        if batch is None:
+            bounds.append(len(held))
+        for start, end in pairwise(bounds):
+            rows = held[start:end]
+            within = len(rows) > 0 and rows[0, 1] == rows[0, 2]
+            one, other = (rows, rows) if within else (rows[rows[:, 3] == 1], rows[rows[:, 3] == 0])
+            marks = [np.ascontiguousarray(r[:, 7:]).view(np.uint8).reshape(-1, SKETCH) for r in (one, other)]
+            near = _alike(marks[0], one[:, 6], marks[1], other[:, 6])
+            near[one[:, 4][:, None] == other[:, 4]] = 0
+            a, b = np.nonzero((np.triu(near) if within else near) >= LEAST_AGREED)
+            if len(a):
+                yield pa.record_batch(_links(one[a, 5], other[b, 5], near[a, b]))
+        held = held[bounds[-1] :]
+
+
+def crossing_links(crowded: DataFrame, signed: DataFrame, groups: DataFrame) -> DataFrame:
+    """All links worth confirming between documents of different groups that share a bucket.
+
+    A bucket's documents are sorted by group and cut into blocks. Any two blocks are compared in a
+    task of their own, and a document goes only where it meets other groups.
+    """
+    own = groups.select(F.col("node").alias("doc_id"), "component")
+    members = crowded.join(own, "doc_id", "left").selectExpr("key", "doc_id", "coalesce(component, doc_id) AS own")
+    several = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("own").alias("least"), F.max("own").alias("most"))
+    placed = (
+        members.join(several.where("least != most").select("key", "n"), "key")
+        .join(signed.select("doc_id", "n_shingles", "s0", "s1", "s2", "s3"), "doc_id")
+        .selectExpr(
+            "*",
+            f"(row_number() OVER (PARTITION BY key ORDER BY own, doc_id) - 1) div {BLOCK} AS block",
+            "rank() OVER (PARTITION BY key ORDER BY own) - 1 AS before",
+            "count(1) OVER (PARTITION BY key, own) AS n_own",
+        )
+    )
+    # Blocks that hold more than the document's own group, whose places are before to before + n_own.
+    foreign = f"i -> i * {BLOCK} < before OR least((i + 1) * {BLOCK}, n) > before + n_own"
+    pairs = placed.selectExpr("*", f"explode(filter(sequence(0L, (n - 1) div {BLOCK}), {foreign})) AS other").selectExpr(
+        "key",
+        "least(block, other) AS one",
+        "greatest(block, other) AS two",
+        "CAST(block <= other AS long) AS first",
+        *("own", "doc_id", "n_shingles", "s0", "s1", "s2", "s3"),
+    )
+    blocks = pairs.repartition("key", "one", "two").sortWithinPartitions("key", "one", "two")
+    return blocks.mapInArrow(_crossing_links, "a long, b long, agreed int").groupBy("a", "b").agg(F.max("agreed").alias("agreed"))
 
 
 def confirmed(links: DataFrame, texts: DataFrame, n: int) -> DataFrame:
@@ -161,6 +242,29 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(None, links.select(F.inline(both)))
 
 
+def _apart(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links that lead from one group to another, with ``group_a`` and ``group_b``."""
+    for end in ("a", "b"):
+        of_end = groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
+        links = links.join(of_end, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+    return links.where("group_a != group_b")
+
+
+def _merged(groups: DataFrame, joining: DataFrame) -> DataFrame:
+    """The groups after these confirmed links between them."""
+    joining = joining.checkpoint()
+    if joining.isEmpty():
+        return groups
+    # The groups so far stand in for the links that made them.
+    stars = groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return _components(stars.unionByName(joining))
+
+
+def _texts_of(links: DataFrame, rows: DataFrame) -> DataFrame:
+    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return rows.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -178,29 +282,26 @@ def near_duplicates(
     # Equal sets are one node, named by the smallest id.
     nodes = named.groupBy("same").agg(F.min("doc_id").alias("node"))
     chosen = named.join(nodes.select("same", F.col("node").alias("doc_id")), ["same", "doc_id"]).dropDuplicates(["same"])
-    links = candidate_links(chosen).checkpoint()
+    links, crowded = candidate_links(chosen)
+    links = links.checkpoint()
 
-    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = rows.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
+    texts = _texts_of(links, rows)
     rank = "row_number() OVER (PARTITION BY {} ORDER BY agreed DESC, {})"
     ranked = links.selectExpr("a", "b", f"{rank.format('a', 'b')} AS of_a", f"{rank.format('b', 'a')} AS of_b")
-    first = confirmed(ranked.where((F.col("of_a") <= FIRST_LINKS) | (F.col("of_b") <= FIRST_LINKS)), texts, shingle_words)
-    first = first.checkpoint()
-    groups = _components(first)
-    of_a = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
-    of_b = groups.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
-    apart = (
-        ranked.where((F.col("of_a") > FIRST_LINKS) & (F.col("of_b") > FIRST_LINKS))
-        .join(of_a, "a", "left")
-        .join(of_b, "b", "left")
-        .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-        .select("a", "b")
-    )
-    joining = confirmed(apart, texts, shingle_words).checkpoint()
-    if not joining.isEmpty():
-        # The groups so far stand in for the links that made them.
-        stars = groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = _components(stars.unionByName(joining))
+    likeliest = (F.col("of_a") <= FIRST_LINKS) | (F.col("of_b") <= FIRST_LINKS)
+    groups = _components(confirmed(ranked.where(likeliest), texts, shingle_words).checkpoint())
+    groups = _merged(groups, confirmed(_apart(ranked.where(~likeliest), groups), texts, shingle_words))
+
+    # Of the links so far, those between groups are known to be none.
+    crossing = crossing_links(crowded, chosen, groups).join(links, ["a", "b"], "left_anti").checkpoint()
+    if not crossing.isEmpty():
+        texts = _texts_of(crossing, rows)
+        # One link is enough to join two groups, so the likeliest of each two goes first.
+        two = [F.least("group_a", "group_b"), F.greatest("group_a", "group_b")]
+        first = _apart(crossing, groups).groupBy(*two).agg(F.max(F.struct("agreed", "a", "b")).alias("link")).select("link.*").checkpoint()
+        groups = _merged(groups, confirmed(first, texts, shingle_words))
+        others = crossing.join(first, ["a", "b"], "left_anti")
+        groups = _merged(groups, confirmed(_apart(others, groups), texts, shingle_words))
 
     placed = nodes.join(groups, "node", "left").select("same", F.coalesce("component", "node").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
