@@ -29,13 +29,15 @@ CLASSES = (
     (re.compile(r"[A-Za-z0-9]+"), 3.7),
     (re.compile(r".+"), 3.9),
 )
+# Letters that read as words: of one case, or with capitals only where a word starts. Random letters mix cases.
+_WORDS = r"(?:[A-Z]++|[a-z]*+(?:[A-Z][a-z]{2,}+)*+)"
 # Strings of high entropy that are no secrets.
 ALLOWED = re.compile(
-    r"[A-Za-z]+"  # letters alone: a long word
+    rf"{_WORDS}"  # letters alone: a long word
     r"|[0-9]+"  # digits alone: an order or account number
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # a UUID
-    r"|[A-Za-z]*(?:[-_/=+][A-Za-z]*)+"  # words joined by signs: a path, a slug, an identifier
-    r"|(?:[-_/]?(?:[A-Za-z]+|[0-9]+)[-_/])+(?:[A-Za-z]+|[0-9]+)"  # the same with numbers between signs
+    rf"|(?:{_WORDS}[-_/=+])+{_WORDS}"  # words joined by signs: a path, a slug, an identifier
+    rf"|(?:[-_/]?(?:(?=[A-Za-z]){_WORDS}|[0-9]+)[-_/])+(?:(?=[A-Za-z]){_WORDS}|[0-9]+)"  # the same with numbers between signs
 )
 
 _TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
