@@ -2,10 +2,10 @@
 
 A passage counts as repeated from WINDOW_WORDS words on. Every window of that many words
 has an anchor: the run of ANCHOR_WORDS words in it with the smallest hash. Equal windows have
-equal anchors, and neighbouring windows mostly share theirs (winnowing), so documents are
-joined on anchors instead of on every word. Each anchor travels with the hashes of the
-windows to its left and right that chose it. Where two documents meet on an anchor, the match is extended
-both ways as far as these hashes agree, and windows in a row make up one maximal repeat.
+equal anchors, so the anchor picks the bucket in which a window meets its equals. Neighbouring
+windows mostly share theirs (winnowing) and travel as one run: a start, a length and their
+hashes. In a bucket, windows of equal hash are repeats, and a document's repeated windows in
+a row make up one repeated passage.
 
 A passage that a large part of the corpus holds would bring all those documents together.
 Repeats within one batch of documents are therefore settled before the shuffle, which
