@@ -5,8 +5,8 @@ shingles. Items are short and documents long, so the resemblance of the two whol
 nothing; what matters is containment. The MinHash sketch of an item is its few shingles of
 smallest hash. How many depends on the item's size: one more than the number of shingles
 that may be missing, so every document that contains enough of the item holds at least
-one of them. Items are partitioned by size to share that number. Documents that hold a
-sketched shingle are candidates, and counting all shared shingles settles them.
+one of them. Items are partitioned by size to share that number. All shared shingles are
+counted in one exact join, which alone decides: what passes it always holds a sketched shingle.
 
 Everything is DataFrame functions. Each document's words become hashes once; shingles are
 rows only between the scan and the join with the benchmark's shingles.
