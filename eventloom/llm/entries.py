@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from eventloom.llm import (
     bpe,
+    collocations,
     decontaminate,
     encode,
     exact_dedup,
+    language_id,
     near_dedup,
     secrets,
     substring_dedup,
@@ -97,3 +99,16 @@ def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document once passages that occur earlier are removed."""
     cleaned = substring_dedup.remove_repeats(read_documents(spark, tables_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, from a model that a fifth of the documents is kept from."""
+    docs = read_documents(spark, tables_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = language_id.learn_languages(docs.where(~held_out))
+    return language_id.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def typical_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together, with the counts behind their scores."""
+    return collocations.collocations(read_documents(spark, tables_dir))
