@@ -7,20 +7,21 @@ short documents agree as often as long ones. Bands of a few bins each form the k
 buckets; two documents of 80 % similarity miss each other in all of them with a probability of
 about 1 in 60,000.
 
-Documents of equal sets are one node. In a bucket every document is first linked with its
-centre and with the one it resembles most, so these candidates grow with the number of
-documents. All of them that could join two groups are confirmed on the full sets: first each
-document's likeliest links, then those that still lead from one group to another.
-
-Two groups can also hang together by a link that is nobody's likeliest. Buckets that hold
-documents of several groups are therefore searched again, every document against all those of
-other groups, and what looks alike is confirmed as well. Pairs within a group are never
-listed, however large it is.
+Documents of equal sets are one node. What looks alike in a bucket is tied together by stars,
+one edge for each document, never by all pairs. Everything that such edges connect is a region,
+and only documents of one region can be linked. Each region is then settled on full sets: a
+task holds a block of it and follows the links from document to document, so that a document
+that is already reached is not compared again.
+
+A region that is too large for one task is cut into blocks. Its most central documents belong to
+every block and hold the blocks together. Documents that are still apart from the region's
+largest group afterwards are compared with everything outside their own group, again block by
+block. Tasks report groups, not pairs, so nothing grows with the square of a group.
 """
 
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import chain, pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +38,13 @@ BANDS, BAND_BINS = 28, 5
 BINS = BANDS * BAND_BINS
 # Bytes of the signature that estimate similarity within a bucket, and how many must agree.
 SKETCH, LEAST_AGREED = 32, 15
-# Documents of a bucket that are compared with each other, or with as many others, at a time.
-BLOCK = 1024
-# A document's links that are confirmed first.
-FIRST_LINKS = 2
+# Documents of a bucket that are compared by their sketches; a larger bucket is tied together unseen.
+MOST_COMPARED = 4096
+# Documents and shingles that a task settles at a time, about, and documents that belong to every block.
+BLOCK, BLOCK_SHINGLES = 1024, 4_000_000
+CENTRAL = 16
+# Rows of a table that is broadcast, at most.
+MOST_BROADCAST = 200_000
 BATCH_BYTES = 4 << 20
 
 _ORDERS = mix(np.arange(BINS * BINS, dtype=np.uint64) + np.uint64(1)).reshape(BINS, BINS)
@@ -99,141 +103,135 @@ def signed_documents(rows: DataFrame, n: int) -> DataFrame:
     return map_rows(rows, signed, _SIGNED, lambda row: 8 * BANDS + 80)
 
 
-def _alike(marks: np.ndarray, sizes: np.ndarray, other_marks: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
-    """How many sketch bytes agree, for each document with each other one; 0 where the sizes rule a link out."""
-    alike = np.zeros((len(marks), len(other_marks)), np.uint8)
-    for one, other in zip(marks.T, other_marks.T, strict=True):
-        alike += one[:, None] == other
-    sizes = sizes[:, None]
-    alike[100 * np.minimum(sizes, other_sizes) < PERCENT * np.maximum(sizes, other_sizes)] = 0
-    return alike
-
-
-def _links(a: np.ndarray, b: np.ndarray, agreed: np.ndarray) -> dict[str, np.ndarray]:
-    return {"a": np.minimum(a, b), "b": np.maximum(a, b), "agreed": agreed.astype(np.int32)}
-
-
-def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(``a``, ``b``, ``agreed``) for documents that share a bucket and look alike.
-
-    Where more than two share it, not all pairs are looked at; each document ``a`` of such a
-    bucket is also listed with the bucket's ``key``, which is null for links.
-    """
+def _tied(marks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each document of a bucket the first one that it is tied to through documents that look alike."""
+    tied = np.full(len(marks), -1)
+    for first in range(len(marks)):
+        if tied[first] >= 0:
+            continue
+        tied[first], waiting = first, [first]
+        while waiting and (tied < 0).any():
+            at = waiting.pop()
+            left = np.flatnonzero(tied < 0)
+            near = (marks[left] == marks[at]).sum(1) >= LEAST_AGREED
+            near &= 100 * np.minimum(sizes[left], sizes[at]) >= PERCENT * np.maximum(sizes[left], sizes[at])
+            tied[left[near]] = first
+            waiting += left[near].tolist()
+    return tied
+
+
+def _bucket_ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(``a``, ``b``): documents of a bucket with the one that stands for those they look like."""
     batches = [b for b in batches if b.num_rows]
     if not batches:
         return
     table = pa.Table.from_batches(batches)
     key, doc, size, *sketch = (table.column(i).to_numpy() for i in range(7))
-    # A different order in each bucket, so that documents meet other centres in each band.
-    order = np.lexsort((mix(doc.view(np.uint64) ^ key.view(np.uint64)), key))
+    order = np.argsort(key, kind="stable")
     key, doc, size = key[order], doc[order], size[order]
     marks = np.column_stack([s[order] for s in sketch]).view(np.uint8).reshape(-1, SKETCH)
     starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
     ends = np.append(starts[1:], len(key))
     pairs = starts[ends - starts == 2]
-    agreed = (marks[pairs] == marks[pairs + 1]).sum(1)
-    found = [(doc[pairs], doc[pairs + 1], agreed)] if len(pairs) else []
+    alike = (marks[pairs] == marks[pairs + 1]).sum(1) >= LEAST_AGREED
+    alike &= 100 * np.minimum(size[pairs], size[pairs + 1]) >= PERCENT * np.maximum(size[pairs], size[pairs + 1])
+    a, b = [doc[pairs[alike]]], [doc[pairs[alike] + 1]]
     for start, end in zip(starts[ends - starts > 2].tolist(), ends[ends - starts > 2].tolist(), strict=True):
-        for at in range(start, end, BLOCK):
-            # The first documents of the bucket belong to every block and hold the blocks together.
-            own = np.arange(at, min(end, at + BLOCK))
-            own = own if at == start else np.concatenate([np.arange(start, start + 16), own])
-            alike = _alike(marks[own], size[own], marks[own], size[own])
-            np.fill_diagonal(alike, 0)
-            rows, nearest = np.arange(len(own)), alike.argmax(1)
-            found.append((doc[own], doc[own[nearest]], alike[rows, nearest]))
-            found.append((doc[own], np.full(len(own), doc[own[0]]), alike[0]))
-    for a, b, agreed in found:
-        near = (agreed >= LEAST_AGREED) & (a != b)
-        if near.any():
-            columns = _links(a[near], b[near], agreed[near])
-            yield pa.record_batch(columns | {"key": pa.nulls(int(near.sum()), pa.int64())})
-    crowded = np.repeat(ends - starts > 2, ends - starts)
-    if n := int(crowded.sum()):
-        empty = {"b": pa.nulls(n, pa.int64()), "agreed": pa.nulls(n, pa.int32())}
-        yield pa.record_batch({"a": doc[crowded]} | empty | {"key": key[crowded]})
-
-
-def candidate_links(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links worth confirming between documents of different sets, each once, and the members
-    (``key``, ``doc_id``) of the buckets that may hold more of them."""
-    keyed = signed.select(F.explode("keys").alias("key"), "doc_id", "n_shingles", "s0", "s1", "s2", "s3")
-    found = keyed.repartition("key").mapInArrow(_bucket_links, "a long, b long, agreed int, key long").checkpoint()
-    links = found.where("key IS NULL").groupBy("a", "b").agg(F.max("agreed").alias("agreed"))
-    return links, found.where("key IS NOT NULL").select("key", F.col("a").alias("doc_id"))
-
-
-def _crossing_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(``a``, ``b``, ``agreed``) for documents of different groups that look alike.
-
-    Rows are sorted by their first three columns, which name two blocks of a bucket.
+        a.append(doc[start + _tied(marks[start:end], size[start:end])])
+        b.append(doc[start:end])
+    a, b = np.concatenate(a), np.concatenate(b)
+    yield pa.record_batch({"a": a[a != b], "b": b[a != b]})
+
+
+def _join_few(many: DataFrame, few: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A join with a saved table that is broadcast only if it is small."""
+    return many.join(F.broadcast(few) if few.count() <= MOST_BROADCAST else few, on, how)
+
+
+def regions(chosen: DataFrame) -> DataFrame:
+    """(``node``, ``component``) of all documents that may be linked with another one."""
+    keyed = chosen.select(F.explode("keys").alias("key"), "doc_id", "n_shingles", "s0", "s1", "s2", "s3")
+    crowds = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("a"))
+    crowds = crowds.where(F.col("n") > MOST_COMPARED).select("key", "a").checkpoint()
+    ties = "a long, b long"
+    if crowds.isEmpty():
+        tied = keyed.repartition("key").mapInArrow(_bucket_ties, ties)
+    else:
+        # A bucket too large for one task is tied together as it is.
+        whole = _join_few(keyed, crowds, "key").select("a", F.col("doc_id").alias("b")).where("a != b")
+        tied = _join_few(keyed, crowds, "key", "left_anti").repartition("key").mapInArrow(_bucket_ties, ties).unionByName(whole)
+    return _components(tied.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def linked_groups(sets: list[np.ndarray], known: np.ndarray) -> np.ndarray:
+    """For each set the first one that links of PERCENT similarity lead to.
+
+    Sets with the same ``known`` number belong together from the start.
     """
-    held = np.empty((0, 11), np.int64)
-    for batch in chain(batches, [None]):
-        if batch is not None:
-            held = np.concatenate([held, np.column_stack([c.to_numpy() for c in batch.columns])])
-        bounds = [0, *(np.flatnonzero((held[1:, :3] != held[:-1, :3]).any(1)) + 1).tolist()]
-        if batch is None:
-            bounds.append(len(held))
-        for start, end in pairwise(bounds):
-            rows = held[start:end]
-            within = len(rows) > 0 and rows[0, 1] == rows[0, 2]
-            one, other = (rows, rows) if within else (rows[rows[:, 3] == 1], rows[rows[:, 3] == 0])
-            marks = [np.ascontiguousarray(r[:, 7:]).view(np.uint8).reshape(-1, SKETCH) for r in (one, other)]
-            near = _alike(marks[0], one[:, 6], marks[1], other[:, 6])
-            near[one[:, 4][:, None] == other[:, 4]] = 0
-            a, b = np.nonzero((np.triu(near) if within else near) >= LEAST_AGREED)
-            if len(a):
-                yield pa.record_batch(_links(one[a, 5], other[b, 5], near[a, b]))
-        held = held[bounds[-1] :]
-
-
-def crossing_links(crowded: DataFrame, signed: DataFrame, groups: DataFrame) -> DataFrame:
-    """All links worth confirming between documents of different groups that share a bucket.
-
-    A bucket's documents are sorted by group and cut into blocks. Any two blocks are compared in a
-    task of their own, and a document goes only where it meets other groups.
+    sizes = np.array([len(s) for s in sets])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1].ravel()
+    ends, owners = np.cumsum(sizes), np.repeat(np.arange(len(sets)), sizes)
+    present = np.zeros(len(codes) + 1, bool)
+    group = np.full(len(sets), -1)
+    left_codes, left_owners, n_left = codes, owners, len(sets)
+    for first in range(len(sets)):
+        if group[first] >= 0:
+            continue
+        waiting = np.flatnonzero(known == known[first]).tolist()
+        group[waiting] = first
+        while waiting and (open_sets := int((group < 0).sum())):
+            if open_sets <= 0.7 * n_left:
+                still = group[left_owners] < 0
+                left_codes, left_owners, n_left = left_codes[still], left_owners[still], open_sets
+            at = waiting.pop()
+            own = codes[ends[at] - sizes[at] : ends[at]]
+            present[own] = True
+            shared = np.bincount(left_owners[present[left_codes]], minlength=len(sets))
+            present[own] = False
+            near = (group < 0) & (100 * shared >= PERCENT * (sizes + sizes[at] - shared))
+            if near.any():
+                new = np.flatnonzero((group < 0) & np.isin(known, known[near]))
+                group[new] = first
+                waiting += new.tolist()
+    return group
+
+
+def _settled(blocks: DataFrame, rows: DataFrame, n: int) -> DataFrame:
+    """(``a``, ``b``, ``region``): groups ``a`` and ``b`` that full sets link, ``a`` the smallest of its block.
+
+    ``blocks`` names the documents (``doc_id``) of each ``region`` and ``block`` with the ``own`` group
+    that they are known to be in. Every group is also listed with itself.
     """
-    own = groups.select(F.col("node").alias("doc_id"), "component")
-    members = crowded.join(own, "doc_id", "left").selectExpr("key", "doc_id", "coalesce(component, doc_id) AS own")
-    several = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("own").alias("least"), F.max("own").alias("most"))
-    placed = (
-        members.join(several.where("least != most").select("key", "n"), "key")
-        .join(signed.select("doc_id", "n_shingles", "s0", "s1", "s2", "s3"), "doc_id")
-        .selectExpr(
-            "*",
-            f"(row_number() OVER (PARTITION BY key ORDER BY own, doc_id) - 1) div {BLOCK} AS block",
-            "rank() OVER (PARTITION BY key ORDER BY own) - 1 AS before",
-            "count(1) OVER (PARTITION BY key, own) AS n_own",
-        )
-    )
-    # Blocks that hold more than the document's own group, whose places are before to before + n_own.
-    foreign = f"i -> i * {BLOCK} < before OR least((i + 1) * {BLOCK}, n) > before + n_own"
-    pairs = placed.selectExpr("*", f"explode(filter(sequence(0L, (n - 1) div {BLOCK}), {foreign})) AS other").selectExpr(
-        "key",
-        "least(block, other) AS one",
-        "greatest(block, other) AS two",
-        "CAST(block <= other AS long) AS first",
-        *("own", "doc_id", "n_shingles", "s0", "s1", "s2", "s3"),
-    )
-    blocks = pairs.repartition("key", "one", "two").sortWithinPartitions("key", "one", "two")
-    return blocks.mapInArrow(_crossing_links, "a long, b long, agreed int").groupBy("a", "b").agg(F.max("agreed").alias("agreed"))
 
+    def settled(given):
+        for (region, _), block in groupby(given, key=lambda row: row[:2]):
+            own, texts = [], []
+            # Texts turn into hashes a few megabytes at a time.
+            for chunk in in_chunks(((group, text.encode()) for _, _, group, text in block), BATCH_BYTES):
+                own += [group for group, _ in chunk]
+                texts += shingle_sets([text for _, text in chunk], n)
+            own = np.array(own)
+            found = linked_groups(texts, own)
+            for first in np.unique(found):
+                members = np.unique(own[found == first])
+                yield from ((int(members[0]), group, region) for group in members.tolist())
 
-def confirmed(links: DataFrame, texts: DataFrame, n: int) -> DataFrame:
-    """Of the links (``a``, ``b``) those whose full sets are similar enough."""
+    texts = _join_few(rows, blocks.checkpoint(), "doc_id").select("region", "block", "own", "text")
+    return map_rows(texts.repartition("region", "block").sortWithinPartitions("region", "block"), settled, "a long, b long, region long")
 
-    def similar(given):
-        for a, b, text_a, text_b in given:
-            one, two = shingle_sets([text_a.encode(), text_b.encode()], n)
-            shared = len(np.intersect1d(one, two, assume_unique=True))
-            if 100 * shared >= PERCENT * (len(one) + len(two) - shared):
-                yield a, b
 
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    pairs = links.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-    return map_rows(pairs, similar, "a long, b long")
+def _parts(documents: str, shingles: str) -> str:
+    """SQL for the number of blocks that keeps each within what a task holds."""
+    return f"CAST(ceil(greatest({documents} / {BLOCK}, {shingles} / {BLOCK_SHINGLES})) AS long)"
+
+
+def _central(members: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(``region``, ``doc_id``): the documents of each region whose buckets hold most others."""
+    keyed = chosen.join(members.select("doc_id", "region"), "doc_id").select("region", "doc_id", F.explode("keys").alias("key"))
+    crowd = keyed.groupBy("region", "key").agg(F.count(F.lit(1)).alias("n"))
+    liked = keyed.join(crowd, ["region", "key"]).groupBy("region", "doc_id").agg(F.sum("n").alias("n"))
+    place = F.expr("row_number() OVER (PARTITION BY region ORDER BY n DESC, doc_id)")
+    return liked.withColumn("place", place).where(F.col("place") <= CENTRAL).select("region", "doc_id")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -242,27 +240,54 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(None, links.select(F.inline(both)))
 
 
-def _apart(links: DataFrame, groups: DataFrame) -> DataFrame:
-    """The links that lead from one group to another, with ``group_a`` and ``group_b``."""
-    for end in ("a", "b"):
-        of_end = groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-        links = links.join(of_end, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
-    return links.where("group_a != group_b")
-
+def _large_groups(members: DataFrame, chosen: DataFrame, rows: DataFrame, n: int) -> DataFrame:
+    """(``node``, ``component``) of the documents of large regions.
 
-def _merged(groups: DataFrame, joining: DataFrame) -> DataFrame:
-    """The groups after these confirmed links between them."""
-    joining = joining.checkpoint()
-    if joining.isEmpty():
+    ``members`` has ``region``, ``parts``, ``doc_id`` and ``n_shingles``.
+    """
+    home = F.expr("array(pmod(xxhash64(doc_id), parts))")
+    central = _central(members, chosen).withColumn("central", F.lit(True))
+    everywhere = F.when(F.col("central"), F.expr("sequence(0L, parts - 1)")).otherwise(home)
+    blocks = members.join(central, ["region", "doc_id"], "left").select("region", "doc_id", F.col("doc_id").alias("own"), F.explode(everywhere).alias("block"))
+    groups = _components(_settled(blocks, rows, n).select("a", "b"))
+
+    # What is outside the largest group of its region meets that group and all others.
+    grouped = members.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("own")), "doc_id")
+    sizes = grouped.groupBy("region", "own").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("s"))
+    largest = sizes.groupBy("region").agg(
+        F.max_by("own", "n").alias("largest"), F.sum("n").alias("all_n"), F.sum("s").alias("all_s"), F.max(F.struct("n", "s")).alias("most")
+    ).where("all_n > most.n").selectExpr(
+        "region", "largest", f"{_parts('most.n', 'most.s')} AS inside", f"{_parts('(all_n - most.n)', '(all_s - most.s)')} AS outside"
+    ).checkpoint()
+    if largest.isEmpty():
         return groups
-    # The groups so far stand in for the links that made them.
-    stars = groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return _components(stars.unionByName(joining))
-
-
-def _texts_of(links: DataFrame, rows: DataFrame) -> DataFrame:
-    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    return rows.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
+    meeting = f"""explode(CASE WHEN own = largest
+        THEN transform(sequence(0L, outside - 1), o -> struct(pmod(xxhash64(doc_id), inside) AS one, -1 - o AS other))
+        ELSE concat(
+            transform(sequence(0L, inside - 1), i -> struct(i AS one, -1 - pmod(xxhash64(doc_id), outside) AS other)),
+            transform(sequence(0L, outside - 1), o -> struct(
+                -1 - least(o, pmod(xxhash64(doc_id), outside)) AS one, -1 - greatest(o, pmod(xxhash64(doc_id), outside)) AS other)))
+        END) AS block"""
+    crossing = _join_few(grouped, largest, "region").selectExpr("region", "doc_id", "own", meeting)
+    merged = _components(_settled(crossing, rows, n).select("a", "b"))
+    further = merged.select(F.col("node").alias("component"), F.col("component").alias("further"))
+    return groups.join(further, "component", "left").select("node", F.coalesce("further", "component").alias("component"))
+
+
+def linked_components(chosen: DataFrame, rows: DataFrame, n: int) -> DataFrame:
+    """(``node``, ``component``): documents linked with others, and the smallest one that links lead to."""
+    tied = regions(chosen)
+    members = tied.join(chosen.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles")), tied.node == chosen.doc_id).select(
+        F.col("component").alias("region"), "doc_id", "n_shingles"
+    ).checkpoint()
+    sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("s"))
+    large = sizes.selectExpr("region", f"{_parts('n', 's')} AS parts").where("parts > 1").checkpoint()
+    one_task = members if large.isEmpty() else _join_few(members, large, "region", "left_anti")
+    blocks = one_task.select("region", "doc_id", F.col("doc_id").alias("own"), F.lit(0).cast("long").alias("block"))
+    groups = _settled(blocks, rows, n).select(F.col("b").alias("node"), F.col("a").alias("component"))
+    if large.isEmpty():
+        return groups
+    return groups.unionByName(_large_groups(_join_few(members, large, "region").checkpoint(), chosen, rows, n))
 
 
 def near_duplicates(
@@ -282,27 +307,7 @@ def near_duplicates(
     # Equal sets are one node, named by the smallest id.
     nodes = named.groupBy("same").agg(F.min("doc_id").alias("node"))
     chosen = named.join(nodes.select("same", F.col("node").alias("doc_id")), ["same", "doc_id"]).dropDuplicates(["same"])
-    links, crowded = candidate_links(chosen)
-    links = links.checkpoint()
-
-    texts = _texts_of(links, rows)
-    rank = "row_number() OVER (PARTITION BY {} ORDER BY agreed DESC, {})"
-    ranked = links.selectExpr("a", "b", f"{rank.format('a', 'b')} AS of_a", f"{rank.format('b', 'a')} AS of_b")
-    likeliest = (F.col("of_a") <= FIRST_LINKS) | (F.col("of_b") <= FIRST_LINKS)
-    groups = _components(confirmed(ranked.where(likeliest), texts, shingle_words).checkpoint())
-    groups = _merged(groups, confirmed(_apart(ranked.where(~likeliest), groups), texts, shingle_words))
-
-    # Of the links so far, those between groups are known to be none.
-    crossing = crossing_links(crowded, chosen, groups).join(links, ["a", "b"], "left_anti").checkpoint()
-    if not crossing.isEmpty():
-        texts = _texts_of(crossing, rows)
-        # One link is enough to join two groups, so the likeliest of each two goes first.
-        two = [F.least("group_a", "group_b"), F.greatest("group_a", "group_b")]
-        first = _apart(crossing, groups).groupBy(*two).agg(F.max(F.struct("agreed", "a", "b")).alias("link")).select("link.*").checkpoint()
-        groups = _merged(groups, confirmed(first, texts, shingle_words))
-        others = crossing.join(first, ["a", "b"], "left_anti")
-        groups = _merged(groups, confirmed(_apart(others, groups), texts, shingle_words))
-
+    groups = linked_components(chosen, rows, shingle_words)
     placed = nodes.join(groups, "node", "left").select("same", F.coalesce("component", "node").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return signed.join(placed, "same", "left").select(
