@@ -93,11 +93,20 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     sample = id_and_text(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id").select("toxic", "text").checkpoint()
 
     def vocabulary(given):
-        for toxic, text in given:
-            yield toxic, sorted(set(WORD.findall(text.lower())))
-
-    found = map_rows(sample, vocabulary, "toxic int, words array<string>", lambda r: 10 * len(r[1])).collect()
-    terms = choose_terms([r.words for r in found if r.toxic], [r.words for r in found if not r.toxic])
+        for place, toxic, text in given:
+            yield place, toxic, sorted(set(WORD.findall(text.lower())))
+
+    def chosen_terms(given):
+        by_label = [], []
+        for _, is_toxic, words in given:
+            by_label[is_toxic].append(words)
+        yield from choose_terms(by_label[1], by_label[0])
+
+    # One task holds the vocabularies of the sample, the driver only the terms.
+    placed = sample.select(F.monotonically_increasing_id(), "toxic", "text")
+    words = map_rows(placed, vocabulary, "place long, toxic int, words array<string>", lambda r: 10 * len(r[2]))
+    gathered = words.repartition(1).sortWithinPartitions("place")
+    terms = [Term(*row) for row in map_rows(gathered, chosen_terms, "text string, stem boolean").collect()]
 
     def measured(given):
         lexicon, seen = Lexicon(terms), {}
