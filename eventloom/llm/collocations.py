@@ -28,7 +28,7 @@ from eventloom.llm.texts import text_or_empty
 LONGEST, LEAST_COUNT, BEST = 5, 100, 2000
 UNKNOWN = "und"
 # Text that one automaton is built from, and text whose windows one range holds, in bytes.
-AUTOMATON_BYTES = RANGE_BYTES = 16 << 20
+AUTOMATON_BYTES, RANGE_BYTES = 8 << 20, 16 << 20
 # Documents, and windows of each, that the borders between ranges are chosen from, about.
 SAMPLED_DOCUMENTS, SAMPLED_WINDOWS = 20_000, 16
 MOST_RANGES = 50_000
@@ -41,18 +41,18 @@ def words_in_pieces(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]
     """All words, A to Z read as a to z, and for each the number of the piece that it stands in."""
     data = np.frombuffer(b"\n" + b"\n".join(texts).lower() + b"\n", np.uint8)
     gap = _GAP[data]
-    edges = np.flatnonzero(gap[1:] != gap[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[~gap])]
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
-    return words.dictionary_encode(), np.cumsum(_BREAK[data])[starts]
+    edges = np.flatnonzero(gap[1:] != gap[:-1])
+    starts = edges[::2].copy()
+    offsets = np.append(0, np.cumsum(edges[1::2] - starts))
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[~gap])])
+    del edges, gap, offsets
+    return words.dictionary_encode(), np.searchsorted(np.flatnonzero(_BREAK[data]), starts, side="right").astype(np.int32)
 
 
 def _ranked(words: pa.DictionaryArray) -> tuple[pa.Array, np.ndarray]:
     """The distinct words in byte order and the place in it, from 1, of each word."""
     order = pc.sort_indices(words.dictionary).to_numpy()
-    places = np.empty(len(order), np.int64)
+    places = np.empty(len(order), np.int32)
     places[order] = np.arange(1, len(order) + 1)
     return words.dictionary.take(pa.array(order)), places[words.indices.to_numpy()]
 
@@ -95,7 +95,7 @@ class CountAutomaton(NamedTuple):
         words, places = _ranked(pa.concat_arrays([a.words for a in automata]).dictionary_encode())
         renamed, at = [], 0
         for automaton in automata:
-            own = np.append(np.int32(0), places[at : at + len(automaton.words)].astype(np.int32))
+            own = np.append(np.int32(0), places[at : at + len(automaton.words)])
             renamed.append(own[automaton.windows])
             at += len(automaton.words)
         return cls(words, *_sorted_sums(np.concatenate(renamed), np.concatenate([a.weights for a in automata]), len(words)))
