@@ -1,7 +1,8 @@
 """From raw documents to a clean, tokenized corpus.
 
 Each stage takes what the one before it kept, and its decisions take effect: rejected
-documents are gone. All stages but the last return documents with all their columns.
+documents are gone. All stages but the last return documents with all their columns. A
+stage's documents must be read from files, as they are when the stages run one after another.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,30 +13,46 @@ from eventloom.llm.texts import read_documents
 from eventloom.plans.workspace import new_run_dir
 
 
-def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """``docs`` whose doc_id is in ``ids`` (or isn't, with ``left_anti``)."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", how).select(docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and the number's column.
+
+    Decisions are joined on it, so rows without a doc_id and rows that share one are judged
+    one by one. It comes from the row's place in its file and is the same whenever that is read.
+    """
+    number = "row".ljust(1 + max(map(len, docs.columns)), "_")  # longer than any other name
+    return docs.withColumn(number, F.xxhash64("_metadata.file_path", "_metadata.row_index")), number
+
+
+def _without(docs: DataFrame, number: str, rejected: DataFrame) -> DataFrame:
+    rejected = rejected.select(F.col("doc_id").alias(number)).distinct()
+    return docs.join(rejected, number, "left_anti").drop(number)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays below the limit; those without an id stay."""
-    scores = toxicity.score_toxicity(docs, entries.toxicity_model(spark, docs, tables_dir))
-    return _only(docs, scores.where(F.col("score") >= entries.TOXIC_FROM), "left_anti")
+    """Documents whose toxicity score stays below the limit."""
+    model = entries.toxicity_model(spark, docs, tables_dir)
+    docs, number = _numbered(docs)
+    scores = toxicity.score_toxicity(docs, model, id_col=number)
+    return _without(docs, number, scores.where(F.col("score") >= entries.TOXIC_FROM))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each text."""
-    return _only(docs, exact_dedup.exact_duplicates(docs).where("NOT kept"), "left_anti")
+    """One document of each text; a null text equals an empty one."""
+    docs, number = _numbered(docs)
+    return _without(docs, number, exact_dedup.exact_duplicates(docs, id_col=number).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _only(docs, near_dedup.near_duplicates(docs).where("NOT kept"), "left_anti")
+    docs, number = _numbered(docs)
+    return _without(docs, number, near_dedup.near_duplicates(docs, id_col=number).where("NOT kept"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    return _only(docs, decontaminate.leaked_items(docs, entries.read_benchmark(spark, tables_dir)), "left_anti")
+    benchmark = entries.read_benchmark(spark, tables_dir)
+    docs, number = _numbered(docs)
+    return _without(docs, number, decontaminate.leaked_items(docs, benchmark, id_col=number))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
