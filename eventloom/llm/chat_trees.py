@@ -20,8 +20,9 @@ from eventloom.llm.encode import decode, encoder_of, token_table
 from eventloom.llm.texts import map_rows
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
-# What this template or other common ones read as control strings, but for their first character.
-_CONTROL = r"(?=\||/?s>|/?INST\]|<?/?SYS>)"
+# What this template or other common ones read as control strings, from the last opening bracket on.
+# It holds no such bracket itself, so escaping one control string never hides another.
+_CONTROL = r"(?=\||/?s>|/?INST\]|/?SYS>)"
 _OPEN = re.compile(r"([<\[])(\\*)" + _CONTROL)
 _ESCAPED = re.compile(r"([<\[])(\\*)\\" + _CONTROL)
 LEARNED_ROLE = "assistant"
