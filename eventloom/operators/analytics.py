@@ -8,7 +8,7 @@ on the map side instead of landing whole in one task.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions.categories import category_levels
@@ -281,11 +281,42 @@ def product_price_changes(events: DataFrame) -> DataFrame:
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 
 
+def normal_brand(brand: Column) -> Column:
+    """A brand's text in lower case, without outer white space."""
+    return F.lower(F.regexp_replace(brand, _OUTER_SPACE, ""))
+
+
 def brand_name_variants(events: DataFrame) -> DataFrame:
     """Brands stored under spellings that differ only in letter case or outer white space."""
     spellings = events.where(F.col("brand").isNotNull()).groupBy("brand").agg(F.count(F.lit(1)).alias("rows"))
-    normal = F.lower(F.regexp_replace(F.col("brand"), _OUTER_SPACE, ""))
-    grouped = spellings.groupBy(normal.alias("normalized_brand")).agg(
+    grouped = spellings.groupBy(normal_brand(F.col("brand")).alias("normalized_brand")).agg(
         F.sort_array(F.collect_list("brand")).alias("variants"), F.sum("rows").alias("rows")
     )
     return grouped.where(F.size("variants") >= 2)
+
+
+def unusual_revenue_hours(events: DataFrame, times: float = 5.0) -> DataFrame:
+    """Each hour's revenue next to what is usual for its weekday and hour of day.
+
+    ``expected`` is the median revenue of these hours and ``deviation`` the median distance from
+    it, so single peaks don't shift what counts as usual. Takes distinct events; hours without
+    purchases count with a revenue of 0.
+    """
+    purchases = events.where((F.col("event_type") == "purchase") & F.col("event_time").isNotNull())
+    sold = purchases.groupBy(hour_start(F.col("event_time")).alias("hour_start")).agg(F.sum(F.when(is_valid_price(F.col("price")), F.col("price"))).alias("sum"))
+    span = sold.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last")).where("first IS NOT NULL")
+    hours = span.select(F.explode(F.expr("sequence(first, last, INTERVAL 1 HOUR)")).alias("hour_start"))
+    # Whole cents keep medians and their distances exact.
+    cents = F.round(100 * F.round(F.coalesce("sum", F.lit(0.0)), 2))
+    all_hours = hours.join(sold, "hour_start", "left").select(
+        "hour_start", cents.alias("cents"), F.pmod(F.unix_micros("hour_start") / F.lit(3_600_000_000), F.lit(168)).cast("int").alias("slot")
+    )
+    slot = Window.partitionBy("slot")
+    usual = all_hours.withColumn("usual", F.percentile("cents", F.lit(0.5)).over(slot)).withColumn("off", F.abs(F.col("cents") - F.col("usual")))
+    return usual.withColumn("spread", F.percentile("off", F.lit(0.5)).over(slot)).select(
+        "hour_start",
+        (F.col("cents") / 100).alias("revenue"),
+        (F.col("usual") / 100).alias("expected"),
+        (F.col("spread") / 100).alias("deviation"),
+        (F.col("off") > F.lit(times) * F.col("spread")).alias("unusual"),
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventloom.functions.categories import category_levels
 from eventloom.functions.dates import utc_date
 from eventloom.functions.predicates import is_valid_price
+from eventloom.operators.sequence import with_running_count
 
 
 def _is(event_type: str) -> F.Column:
@@ -86,35 +87,62 @@ def user_segments(events: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
 
 
 def session_features(events: DataFrame) -> DataFrame:
-    """Per session: behaviour before buying (purchase rows left out) and the label.
+    """Per session: behaviour before its first purchase, and the label.
 
-    ``purchased`` is 1.0 when the session holds a purchase row.
+    ``purchased`` is 1.0 when the session holds a purchase row. Only rows before the first one
+    count as behaviour: what follows a purchase would give the label away.
     """
     rows = events.where(F.col("user_session").isNotNull())
-    browse = ~_is("purchase")
+    bought = rows.where(_is("purchase")).groupBy("user_session").agg(F.min("event_time").alias("bought_at"), F.lit(1.0).alias("bought"))
+    rows = rows.join(bought, "user_session", "left")
+    before = ~_is("purchase") & (F.col("bought").isNull() | F.coalesce(F.col("event_time") < F.col("bought_at"), F.lit(False)))
     return rows.groupBy("user_session").agg(
         F.min("user_id").alias("user_id"),
         F.min("event_time").alias("session_start"),
-        F.max(F.when(_is("purchase"), F.lit(1.0)).otherwise(F.lit(0.0))).alias("purchased"),
-        _count_if(_is("view")).alias("views"),
-        _count_if(_is("cart")).alias("carts"),
-        _count_if(_is("remove_from_cart")).alias("removals"),
-        F.count_distinct(F.when(browse, F.col("product_id"))).cast("double").alias("products"),
+        F.coalesce(F.max("bought"), F.lit(0.0)).alias("purchased"),
+        _count_if(before & _is("view")).alias("views"),
+        _count_if(before & _is("cart")).alias("carts"),
+        _count_if(before & _is("remove_from_cart")).alias("removals"),
+        F.count_distinct(F.when(before, F.col("product_id"))).cast("double").alias("products"),
         F.coalesce(
-            (F.max(F.when(browse, F.unix_micros("event_time"))) - F.min(F.when(browse, F.unix_micros("event_time"))))
+            (F.max(F.when(before, F.unix_micros("event_time"))) - F.min(F.when(before, F.unix_micros("event_time"))))
             / F.lit(1e6),
             F.lit(0.0),
         ).alias("duration_s"),
-        F.coalesce(F.avg(F.when(browse & is_valid_price(F.col("price")), F.col("price"))), F.lit(0.0)).alias("mean_price"),
+        F.coalesce(F.avg(F.when(before & is_valid_price(F.col("price")), F.col("price"))), F.lit(0.0)).alias("mean_price"),
     )
 
 
-_PROPENSITY_INPUTS = ["log_views", "log_carts", "log_removals", "log_products", "log_duration", "log_price", "has_cart"]
+_PROPENSITY_INPUTS = [
+    "log_views", "log_carts", "log_removals", "log_products", "log_duration", "log_price", "has_cart", "log_past", "past_share"
+]
+# Sessions that stand for a shopper's unknown past, at the average share of purchases.
+_PAST_WEIGHT = 5.0
+
+
+def with_past_purchases(sessions: DataFrame) -> DataFrame:
+    """Add ``past`` and ``past_bought``: the shopper's earlier sessions, and those with a purchase.
+
+    Sessions without a shopper or a start have no past.
+    """
+    known = F.col("user_id").isNotNull() & F.col("session_start").isNotNull()
+    dated = sessions.where(known).withColumns({"__any": F.lit(1), "__bought": F.col("purchased").cast("int")})
+    for flag, name in (("__any", "past"), ("__bought", "past_bought")):
+        dated = with_running_count(dated, ["user_id"], "session_start", ["user_session"], flag, name)
+        dated = dated.withColumn(name, (F.col(name) - F.col(flag)).cast("double"))
+    others = sessions.where(~known).withColumns({"past": F.lit(0.0), "past_bought": F.lit(0.0)})
+    return dated.drop("__any", "__bought").unionByName(others)
 
 
 def _propensity_inputs(sessions: DataFrame) -> DataFrame:
+    usual = sessions.agg(F.coalesce(F.avg("purchased"), F.lit(0.0)).alias("usual"))
+    share = (F.col("past_bought") + F.lit(_PAST_WEIGHT) * F.col("usual")) / (F.col("past") + F.lit(_PAST_WEIGHT))
     return (
-        sessions.withColumn("log_views", F.log1p("views"))
+        with_past_purchases(sessions)
+        .join(F.broadcast(usual))  # one row
+        .withColumn("past_share", share)
+        .withColumn("log_past", F.log1p("past"))
+        .withColumn("log_views", F.log1p("views"))
         .withColumn("log_carts", F.log1p("carts"))
         .withColumn("log_removals", F.log1p("removals"))
         .withColumn("log_products", F.log1p("products"))
@@ -134,7 +162,7 @@ def purchase_propensity(events: DataFrame, as_of: date, recent_days: int = 7) ->
     """
     split = datetime.combine(as_of - timedelta(days=recent_days), time(0), tzinfo=timezone.utc)
     end = datetime.combine(as_of, time(0), tzinfo=timezone.utc)
-    sessions = _propensity_inputs(session_features(events)).where(F.col("session_start").isNotNull()).checkpoint()
+    sessions = _propensity_inputs(session_features(events).checkpoint()).where(F.col("session_start").isNotNull()).checkpoint()
     train = sessions.where(F.col("session_start") < F.lit(split))
     recent = sessions.where((F.col("session_start") >= F.lit(split)) & (F.col("session_start") < F.lit(end)))
     pipeline = Pipeline(

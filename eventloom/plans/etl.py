@@ -12,10 +12,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom.functions.dates import utc_date
+from eventloom.functions.predicates import blank_to_null
 from eventloom.operators import extract as ex
-from eventloom.operators import merge, retention, transforms
+from eventloom.operators import asof, merge, retention, transforms
 from eventloom.plans.daily import backfill_core, run_daily
 from eventloom.plans.historic import load_historic, run_historic
+from eventloom.plans.product_history import ProductHistory
 from eventloom.plans.staging import Staging
 from eventloom.plans.upkeep import backfill_warehouse, load_staged_records, maintain_core
 from eventloom.plans.warehouse import Warehouse, publish_tables as publish
@@ -366,6 +369,31 @@ def historic_staging_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dated_partition_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per event date of the warehouse core table, and which dates have expired."""
-    core = _events(spark, tables_dir, "core_store")
-    return retention.date_retention(core, RUN_DATE, WAREHOUSE_DAYS_OLD)
+    """Rows per event date of the warehouse core table, after its expired dates were dropped."""
+    warehouse = Warehouse(spark, new_run_dir(spark, "retention") + "/warehouse")
+    warehouse.replace("core_data", _events(spark, tables_dir, "core_store"))
+    dropped = warehouse.drop_expired_dates("core_data", RUN_DATE, WAREHOUSE_DAYS_OLD)
+    kept = retention.date_retention(warehouse.read("core_data"), RUN_DATE, WAREHOUSE_DAYS_OLD)
+    return kept.unionByName(dropped.select("event_date", "rows", F.lit(True).alias("expired")))
+
+
+# Repairs and histories ------------------------------------------------------------------
+
+
+def error_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily extract's error rows, filled with what was known about the product by then."""
+    errors = error_transform(spark, tables_dir)
+    events = _events(spark, tables_dir, "store_events").unionByName(_events(spark, tables_dir, "store_events_live"))
+    return asof.repair_errors(errors, blank_to_null(events))
+
+
+def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity intervals of each product's attributes: the history first, then the feed day by day."""
+    feed = _events(spark, tables_dir, "store_events_live")
+    day = utc_date(F.col("event_time"))
+    days = [r.day for r in feed.select(day.alias("day")).where("day IS NOT NULL").distinct().orderBy("day").collect()]
+    history = ProductHistory(spark, new_run_dir(spark, "product-history"))
+    history.load(_events(spark, tables_dir, "store_events"), 0, None)
+    for number, one in enumerate(days, 1):
+        history.load(feed.where(day == F.lit(one)), number, number - 1)
+    return history.read(len(days))

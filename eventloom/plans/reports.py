@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions.predicates import blank_to_null
-from eventloom.operators import analytics, approx, category_inference, graph, itemsets, journeys, learning, quality
+from eventloom.operators import active_users, analytics, approx, browsing, category_inference, graph, itemsets, journeys, learning, quality
 from eventloom.operators.transforms import core_events
 from eventloom.plans.etl import RUN_DATE
-from eventloom.plans.workspace import ensure_utc
+from eventloom.plans.workspace import ensure_utc, new_run_dir
 from eventloom.sources.tables import read_table
 
 
@@ -193,3 +193,35 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missing_category_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A predicted category path for products that never carry one."""
     return category_inference.infer_missing_categories(_distinct_history(spark, tables_dir))
+
+
+def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated weekly and monthly active users of each date, from stored daily sketches."""
+    path = new_run_dir(spark, "active-users") + "/sketches"
+    active_users.daily_sketches(_history(spark, tables_dir)).write.parquet(path)
+    return active_users.active_users(spark.read.parquet(path), {"users_7d": 7, "users_30d": 30})
+
+
+def unusual_revenue_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per hour, and whether it is far from what is usual for that hour of the week."""
+    return analytics.unusual_revenue_hours(_distinct_history(spark, tables_dir))
+
+
+def _market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return read_table(spark, tables_dir, "market_events")
+
+
+def next_view_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products ranked by how much browsing leads to them."""
+    return browsing.next_view_rank(_market(spark, tables_dir))
+
+
+def category_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the chance to buy is lost without each main category."""
+    return browsing.category_attribution(_market(spark, tables_dir))
+
+
+def frequent_session_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths through event types and categories that at least 1 % of the sessions follow."""
+    return browsing.session_paths(_market(spark, tables_dir))

@@ -4,18 +4,24 @@ Tables with an ``event_time`` are Parquet folders partitioned by ``event_date``
 date), so a daily merge reads only the dates of its batch. ``free_product_data`` has no
 time and is one folder.
 
+Expired dates are dropped by a commit that names the first date still kept. Readers leave out
+all partitions before it, which never reach a scan, and no file of any date is rewritten or
+removed; whoever owns the storage may delete the dropped partitions' files at any later time.
+
 A table has two places. Replacing it writes the one not in use, and readers take the place
 completed last, so the old rows stay readable until the new ones are complete.
 """
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventloom.functions.dates import utc_date
 from eventloom.operators.merge import DATE_PARTITION, align_columns, rows_not_stored
+from eventloom.operators.retention import is_expired
 from eventloom.operators.transforms import ml_dataset
 from eventloom.schemas import WAREHOUSE_SCHEMAS
 from eventloom.sources.tables import completed_at, read_optional
@@ -24,6 +30,16 @@ PUBLISHED_TABLES = ["core_data", "revenue_data", "free_product_data", "error_val
 ML_TABLE = "ml_data"
 
 
+DROP_SCHEMA = T.StructType(
+    [
+        T.StructField("event_date", T.DateType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("run_date", T.DateType()),
+        T.StructField("kept_from", T.DateType()),
+    ]
+)
+
+
 @dataclass
 class LoadResult:
     table_name: str
@@ -52,12 +68,44 @@ class Warehouse:
 
     def read_stored(self, table: str) -> DataFrame | None:
         """The stored table with its partition column, or None if it does not exist."""
-        if completed_at(self.spark, self.path(table)) is None:
+        path = self.path(table)
+        if completed_at(self.spark, path) is None:
             return None
         schema = WAREHOUSE_SCHEMAS[table]
-        if self.is_dated(table):
-            schema = T.StructType(schema.fields + [T.StructField(DATE_PARTITION, T.DateType(), True)])
-        return read_optional(self.spark, self.path(table), schema)
+        if not self.is_dated(table):
+            return read_optional(self.spark, path, schema)
+        schema = T.StructType(schema.fields + [T.StructField(DATE_PARTITION, T.DateType(), True)])
+        return self._kept(read_optional(self.spark, path, schema), self.kept_from(table), F.col(DATE_PARTITION))
+
+    @staticmethod
+    def _kept(rows: DataFrame, first: date | None, day: Column) -> DataFrame:
+        return rows if first is None else rows.where(day.isNull() | (day >= F.lit(first)))
+
+    def _drops(self, table: str) -> str:
+        # Inside the table's place, so the commits end with the rows they speak of; Spark skips the name in scans.
+        return f"{self.path(table)}/_dropped_dates"
+
+    def kept_from(self, table: str) -> date | None:
+        """The first date that the table still holds, or None if no date was ever dropped."""
+        commits = read_optional(self.spark, self._drops(table), DROP_SCHEMA)
+        return None if commits is None else commits.agg(F.max("kept_from")).first()[0]
+
+    def drop_expired_dates(self, table: str, run_date: date, days_old: int) -> DataFrame:
+        """Drop the dates that are ``days_old`` days old or older from a dated table.
+
+        Only a commit of a few bytes is written. Until it is complete the table is as before, and
+        dropping the same dates again changes nothing. Returns all commits so far: what was dropped
+        (``event_date``, ``rows``), in which run, and the first date kept since.
+        """
+        first = run_date - timedelta(days=days_old - 1)
+        stored = self.read_stored(table)
+        # Counting by partition reads no column of the files.
+        expired = stored.where(is_expired(F.col(DATE_PARTITION), run_date, days_old)).groupBy(F.col(DATE_PARTITION).alias("event_date"))
+        dropped = expired.agg(F.count(F.lit(1)).alias("rows")).withColumns({"run_date": F.lit(run_date), "kept_from": F.lit(first)})
+        before = self.kept_from(table)
+        if before is None or before < first:
+            dropped.select(*DROP_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self._drops(table))
+        return self.spark.read.schema(DROP_SCHEMA).parquet(self._drops(table))
 
     def read(self, table: str) -> DataFrame | None:
         """The table's columns, or None if it does not exist."""
@@ -99,6 +147,9 @@ class Warehouse:
         if stored is None:
             return LoadResult(table, self._write(table, batch, "overwrite"), "created")
         time_col = "event_time" if self.is_dated(table) else None
+        if time_col is not None:
+            # Late rows of dropped dates would not be seen as stored next time.
+            batch = self._kept(batch, self.kept_from(table), utc_date(F.col(time_col)))
         new_rows = rows_not_stored(batch, stored, time_col)
         # The new rows are computed from the stored files before the append lists them.
         return LoadResult(table, self.append(table, new_rows), "merged")

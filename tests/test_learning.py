@@ -1,10 +1,13 @@
 """Models judged on held-out data, and category inference against a brute-force vote."""
 
 import os
+import random
 from datetime import date, datetime, timezone
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventloom.operators import category_inference, learning
@@ -22,8 +25,33 @@ def test_purchase_propensity_ranks_held_out_sessions(history):
     bounds = scored.agg(F.min("purchase_probability"), F.max("purchase_probability")).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="purchase_probability", labelCol="label")
-    auc = evaluator.evaluate(scored.withColumn("label", F.col("purchased").cast("double")))
-    assert auc > 0.6
+    labelled = scored.select("purchase_probability", F.col("purchased").cast("double").alias("label")).checkpoint()
+    auc = evaluator.evaluate(labelled)
+    rows = labelled.collect()
+    draw = random.Random(1)
+    # Behaviour before a purchase says little here, but more than chance does in 19 of 20 draws.
+    by_chance = []
+    for _ in range(40):
+        labels = draw.sample([r.label for r in rows], len(rows))
+        by_chance.append(rank_auc([r.purchase_probability for r in rows], labels))
+    assert auc == pytest.approx(rank_auc([r.purchase_probability for r in rows], [r.label for r in rows]), abs=0.01)
+    assert auc > sorted(by_chance)[37]
+
+
+def rank_auc(scores, labels):
+    order = np.argsort(np.argsort(scores, kind="stable"), kind="stable") + 1
+    hits = np.array(labels) == 1
+    return (order[hits].sum() - hits.sum() * (hits.sum() + 1) / 2) / (hits.sum() * (~hits).sum())
+
+
+def test_nothing_after_the_first_purchase_tells_of_it(history):
+    features = ["views", "carts", "removals", "products", "duration_s", "mean_price"]
+    own = Window.partitionBy("user_session")
+    bought_at = F.min(F.when(F.col("event_type") == "purchase", F.col("event_time"))).over(own)
+    known = history.where("event_time IS NOT NULL")
+    until = known.withColumn("bought_at", bought_at).where("bought_at IS NULL OR event_time <= bought_at").drop("bought_at")
+    one, two = (learning.session_features(rows).select("user_session", "purchased", *[F.round(c, 6).alias(c) for c in features]) for rows in (known, until))
+    assert one.exceptAll(two).isEmpty() and two.exceptAll(one).isEmpty()
 
 
 def test_recommendations_hit_later_carts_more_than_chance(history):
