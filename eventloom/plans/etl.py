@@ -17,6 +17,7 @@ from eventloom.functions.predicates import blank_to_null
 from eventloom.operators import extract as ex
 from eventloom.operators import asof, merge, retention, transforms
 from eventloom.plans.daily import backfill_core, run_daily
+from eventloom.plans.erasure import erase_users
 from eventloom.plans.historic import load_historic, run_historic
 from eventloom.plans.product_history import ProductHistory
 from eventloom.plans.staging import Staging
@@ -26,7 +27,7 @@ from eventloom.plans.workspace import ensure_utc, new_run_dir
 from eventloom.schemas import EVENT_SCHEMA
 from eventloom.sources import csv, objectstore, ranges, snapshots
 from eventloom.sources.jdbc import typed_events
-from eventloom.sources.tables import read_table
+from eventloom.sources.tables import TABLE_SCHEMAS, read_table
 
 # The date the tables were taken for: the daily run of this date reads the day before.
 RUN_DATE = date(2024, 1, 15)
@@ -397,3 +398,17 @@ def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     for number, one in enumerate(days, 1):
         history.load(feed.where(day == F.lit(one)), number, number - 1)
     return history.read(len(days))
+
+
+# Shoppers who asked to be forgotten.
+ERASED_USERS = [499999999, 500000000]
+
+
+def user_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per stored table before and after the shoppers who asked for it were erased."""
+    schemas = {name: TABLE_SCHEMAS[name] for name in ("core_store", "store_events", "store_events_live")}
+    root = new_run_dir(spark, "erasure")
+    stored = Warehouse(spark, root + "/tables", schemas)
+    for name in schemas:
+        stored.replace(name, _events(spark, tables_dir, name))
+    return erase_users(stored, ERASED_USERS, root + "/request")

@@ -50,9 +50,10 @@ class LoadResult:
 class Warehouse:
     """Published tables under one root folder (any Hadoop URI)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType] = WAREHOUSE_SCHEMAS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schemas = schemas
 
     def _places(self, table: str) -> list[str]:
         """Both places of a table, the one in use first."""
@@ -64,14 +65,14 @@ class Warehouse:
         return self._places(table)[0]
 
     def is_dated(self, table: str) -> bool:
-        return "event_time" in WAREHOUSE_SCHEMAS[table].fieldNames()
+        return "event_time" in self.schemas[table].fieldNames()
 
     def read_stored(self, table: str) -> DataFrame | None:
         """The stored table with its partition column, or None if it does not exist."""
         path = self.path(table)
         if completed_at(self.spark, path) is None:
             return None
-        schema = WAREHOUSE_SCHEMAS[table]
+        schema = self.schemas[table]
         if not self.is_dated(table):
             return read_optional(self.spark, path, schema)
         schema = T.StructType(schema.fields + [T.StructField(DATE_PARTITION, T.DateType(), True)])
@@ -112,7 +113,7 @@ class Warehouse:
         df = self.read_stored(table)
         if df is None:
             return None
-        return df.select(*WAREHOUSE_SCHEMAS[table].fieldNames())
+        return df.select(*self.schemas[table].fieldNames())
 
     def _write(self, table: str, df: DataFrame, mode: str) -> int:
         """Write rows and return how many were written, counted while writing.
@@ -120,7 +121,7 @@ class Warehouse:
         They are counted behind the last shuffle, so a map task that runs again after an
         executor is lost counts nothing twice.
         """
-        columns = WAREHOUSE_SCHEMAS[table].fieldNames()
+        columns = self.schemas[table].fieldNames()
         df = align_columns(df, columns)
         current, spare = self._places(table)
         path = spare if mode == "overwrite" and completed_at(self.spark, current) is not None else current
