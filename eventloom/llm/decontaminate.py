@@ -1,39 +1,56 @@
 """Benchmark items that leaked into documents.
 
-An item counts as leaked into a document that holds at least ``CONTAINED`` of the item's
+An item counts as leaked into a document that holds at least ``PERCENT`` % of the item's
 shingles. Items are short and documents long, so the resemblance of the two whole sets says
 nothing; what matters is containment. The MinHash sketch of an item is its few shingles of
 smallest hash. How many depends on the item's size: one more than the number of shingles
 that may be missing, so every document that contains enough of the item holds at least
-one of them. Items are partitioned by size to share that number. All shared shingles are
-counted in one exact join, which alone decides: what passes it always holds a sketched shingle.
+one of them. Items are partitioned by size to share that number.
 
-Everything is DataFrame functions. Each document's words become hashes once; shingles are
-rows only between the scan and the join with the benchmark's shingles.
+Documents are searched for sketches only, which yields pairs of a document and an item. The
+exact share is then counted for these pairs, from the texts of their documents alone.
+
+Everything is DataFrame functions; shingles are rows only between the scan and a join.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.llm.texts import text_or_empty
 
 SHINGLE_WORDS = 5
-CONTAINED = 0.8
-# Benchmark shingles up to this number are sent to every executor (16 bytes each); more are shuffled.
-MOST_BROADCAST_SHINGLES = 2_000_000
+PERCENT = 80
+# Tables of up to this many rows of two numbers are sent to every executor; larger ones are shuffled.
+MOST_BROADCAST_ROWS = 2_000_000
 
 
-def _shingles(df: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
-    """One row per run of SHINGLE_WORDS words; letter case and signs between words don't count."""
+def _words(df: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
+    """``name`` and the lower-cased ``words`` of each row with an id; signs between words don't count."""
     rows = df.select(F.col(id_col).cast("long").alias(name), text_or_empty(text_col).alias("text"))
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    several = F.size("words") >= SHINGLE_WORDS
-    hashes = F.transform(
-        F.sequence(F.lit(1), F.size("words") - (SHINGLE_WORDS - 1)),
-        lambda i: F.xxhash64(*[F.element_at("words", (i + k).cast("int")) for k in range(SHINGLE_WORDS)]),
-    )
+    return rows.where(F.col(name).isNotNull()).select(name, words.alias("words"))
+
+
+def _runs(width: int | Column) -> Column:
+    """A hash for each run of ``width`` words; null if there are fewer."""
+    width = F.lit(width) if isinstance(width, int) else width
+    starts = F.sequence(F.lit(1), F.size("words") - width + 1)
     # Exploding null gives no row; a filter on the size would make Spark split every text twice.
-    return rows.select(name, words.alias("words")).select(name, F.explode(F.when(several, hashes)).alias("shingle"))
+    return F.when(F.size("words") >= width, F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, width))))
+
+
+def sketched_items(benchmark: DataFrame) -> DataFrame:
+    """One row per ``item_id`` and ``shingle``, with ``n_shingles`` and whether the shingle is in the item's sketch."""
+    width = F.greatest(F.lit(1), F.least(F.size("words"), F.lit(SHINGLE_WORDS)))
+    shingles = _words(benchmark, "item_id", "text", "item_id").select("item_id", width.alias("width"), F.explode(_runs(width)).alias("shingle"))
+    of_item = Window.partitionBy("item_id")
+    sized = shingles.distinct().withColumns(
+        {"n_shingles": F.count(F.lit(1)).over(of_item), "rank": F.row_number().over(of_item.orderBy("shingle"))}
+    )
+    # The largest item of a size class has fewer than 2^(class+1) shingles.
+    size_class = F.floor(F.log2("n_shingles"))
+    may_lack = F.floor((100 - PERCENT) * F.pow(F.lit(2.0), size_class + 1) / 100)
+    return sized.withColumn("sketched", F.col("rank") <= may_lack + 1).drop("rank")
 
 
 def leaked_items(
@@ -41,40 +58,43 @@ def leaked_items(
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``n_shared``, ``n_shingles`` and ``containment`` of each leak.
 
-    ``benchmark`` has ``item_id`` and ``text``. Items and documents of fewer than
-    SHINGLE_WORDS words, null texts among them, match nothing; rows with a null id are left
-    out. Rows that repeat an id count as one text. Clean documents don't appear.
+    ``benchmark`` has ``item_id`` and ``text``. An item of fewer than SHINGLE_WORDS words is a
+    single shingle: documents that hold all of it in a row match. Texts without words, null
+    among them, match nothing; rows with a null id are left out. Rows that repeat an id
+    count as one text. Clean documents don't appear.
     """
-    shared_by = Window.partitionBy("item_id")
-    items = (
-        _shingles(benchmark, "item_id", "text", "item_id")
-        .where("item_id IS NOT NULL")
+    items = sketched_items(benchmark).checkpoint()
+    widths = sorted(row.width for row in items.select("width").distinct().collect()) or [SHINGLE_WORDS]
+    in_items = _sent(items)
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
+
+    def shingles(of: DataFrame) -> DataFrame:
+        runs = [F.coalesce(_runs(width), F.array().cast("array<bigint>")) for width in widths]
+        return _words(of, "doc_id", "text", "doc_id").select("doc_id", F.explode(F.concat(*runs)).alias("shingle"))
+
+    candidates = (
+        shingles(texts)
+        .join(in_items(items.where("sketched").select("shingle", "item_id")), "shingle")
+        .select("doc_id", "item_id")
         .distinct()
-        .withColumns(
-            {
-                "n_shingles": F.count(F.lit(1)).over(shared_by),
-                "rank": F.row_number().over(shared_by.orderBy("shingle")),
-            }
-        )
-        .withColumn("size_class", F.floor(F.log2("n_shingles")).cast("int"))
+        .checkpoint()
     )
-    # The largest item of a size class has fewer than 2^(class+1) shingles.
-    may_lack = F.floor((1 - CONTAINED) * F.pow(F.lit(2.0), F.col("size_class") + 1)) + 1
-    items = items.withColumn("sketched", F.col("rank") <= may_lack).checkpoint()
-    few = items.count() <= MOST_BROADCAST_SHINGLES
-    sent = F.broadcast if few else (lambda df: df)
-    known = sent(items.select("shingle").distinct())
-    # Only shingles that some item has go on; a document's repeats are dropped before the join with items.
-    held = (
-        _shingles(docs, id_col, text_col, "doc_id")
-        .where("doc_id IS NOT NULL")
-        .join(known, "shingle", "left_semi")
+    found = _sent(candidates)
+    suspects = texts.join(found(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
+    shared = (
+        shingles(suspects)
+        .join(in_items(items.select("shingle", "item_id", "n_shingles")), "shingle")
+        .join(found(candidates), ["doc_id", "item_id"], "left_semi")
         .distinct()
     )
-    shared = held.join(sent(items.select("shingle", "item_id", "n_shingles", "sketched")), "shingle")
     return (
         shared.groupBy("doc_id", "item_id", "n_shingles")
-        .agg(F.count(F.lit(1)).alias("n_shared"), F.max("sketched").alias("candidate"))
-        .where(F.col("candidate") & (F.col("n_shared") >= CONTAINED * F.col("n_shingles")))
+        .agg(F.count(F.lit(1)).alias("n_shared"))
+        .where(100 * F.col("n_shared") >= PERCENT * F.col("n_shingles"))
         .select("doc_id", "item_id", "n_shared", "n_shingles", (F.col("n_shared") / F.col("n_shingles")).alias("containment"))
     )
+
+
+def _sent(table: DataFrame):
+    """How parts of ``table`` take part in a join: broadcast if it has few rows."""
+    return F.broadcast if table.count() <= MOST_BROADCAST_ROWS else (lambda df: df)
