@@ -1,11 +1,15 @@
 """Removing passages that occur earlier in the corpus, however long the documents are.
 
 A passage counts as repeated from WINDOW_WORDS words on. Every window of that many words
-has an anchor: the run of ANCHOR_WORDS words in it with the smallest hash. Equal windows have
-equal anchors, so the anchor picks the bucket in which a window meets its equals. Neighbouring
-windows mostly share theirs (winnowing) and travel as one run: a start, a length and their
-hashes. In a bucket, windows of equal hash are repeats, and a document's repeated windows in
-a row make up one repeated passage.
+has an anchor: the run of ANCHOR_WORDS words in it with the smallest hash. Neighbouring windows
+mostly share theirs (winnowing), so a document has few anchors for its length. Two equal
+windows have equal anchors at the same place, so documents are joined on anchors only.
+
+Where an anchor occurs several times, matches are extended from it to both sides: the windows
+that begin equally far before it are compared, each with the first one that equals it. A
+passage that many documents hold thus gives one match for each of them, never all pairs.
+Matches that touch or overlap make up one maximal repeat. Windows are compared by 64-bit
+hashes; two different ones pass as equal with a probability of 1 in 2^64.
 
 A passage that a large part of the corpus holds would bring all those documents together.
 Repeats within one batch of documents are therefore settled before the shuffle, which
@@ -20,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.llm.texts import id_and_text, map_rows
-from eventloom.llm.words import in_chunks, run_codes, word_codes
+from eventloom.llm.words import in_chunks, mix, run_codes, word_codes
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
@@ -30,25 +34,28 @@ BATCH_BYTES = 8 << 20
 NO_ID = -(1 << 63)
 
 _PARTS = "bucket int, doc_id long, data binary"
-_RUN = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("length", "<u2")])
+# One occurrence of an anchor, with its ``length`` windows; the first begins ``before`` words ahead of it.
+_SEED = np.dtype([("anchor", "<u8"), ("doc_id", "<i8"), ("at", "<u4"), ("before", "u1"), ("length", "u1")])
 
 
-def windows_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, anchor, text index and first word of every window of each text."""
+def windows_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Per window of each text: its hash, its anchor's hash and first word, the text's index and its own first word."""
     codes, bounds = word_codes(texts)
     hashes = run_codes(codes, WINDOW_WORDS)
     anchors = run_codes(codes, ANCHOR_WORDS)
-    # The smallest of the anchors in each window, by ranges of doubling width.
+    at = np.arange(len(anchors))
+    # The smallest (leftmost) of the anchors in each window, by ranges of growing width.
     width, span = 1, WINDOW_WORDS - ANCHOR_WORDS + 1
-    while 2 * width <= span:
-        anchors = np.minimum(anchors[:-width], anchors[width:])
-        width *= 2
-    if width < span:
-        anchors = np.minimum(anchors[: width - span], anchors[span - width :])
+    while width < span:
+        step = min(width, span - width)
+        left = anchors[:-step] <= anchors[step:]
+        anchors, at = np.where(left, anchors[:-step], anchors[step:]), np.where(left, at[:-step], at[step:])
+        width += step
     text = np.repeat(np.arange(len(texts)), np.diff(bounds))[: len(hashes)]
     first = np.arange(len(hashes)) - bounds[text]
     whole = first + WINDOW_WORDS <= np.diff(bounds)[text]
-    return hashes[whole], anchors[: len(hashes)][whole], text[whole], first[whole]
+    at = at[: len(hashes)] - bounds[text]
+    return hashes[whole], anchors[: len(hashes)][whole], at[whole], text[whole], first[whole]
 
 
 def repeats(hashes: np.ndarray, doc_ids: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -69,16 +76,11 @@ def repeats(hashes: np.ndarray, doc_ids: np.ndarray, firsts: np.ndarray) -> np.n
     return result
 
 
-def _runs(doc_ids: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Windows in document order as runs of consecutive first words."""
-    new = np.ones(len(firsts), bool)
-    new[1:] = (np.diff(firsts) != 1) | (np.diff(doc_ids) != 0)
-    # A run's length has 16 bits.
-    at = np.flatnonzero(new | (np.arange(len(new)) % 60_000 == 0))
-    runs = np.empty(len(at), _RUN)
-    runs["doc_id"], runs["start"] = doc_ids[at], firsts[at]
-    runs["length"] = np.diff(np.append(at, len(firsts)))
-    return runs
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where rows begin that don't continue the one before; all columns must stay equal."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(new)
 
 
 def _marks(doc_ids: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, bytes]]:
@@ -86,25 +88,44 @@ def _marks(doc_ids: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, bytes
     if not len(firsts):
         return
     order = np.lexsort((firsts, doc_ids))
-    runs = _runs(doc_ids[order], firsts[order])
-    at = np.flatnonzero(np.append(True, np.diff(runs["doc_id"]) != 0))
-    pairs = np.column_stack([runs["start"], runs["length"]]).astype("<u4")
-    for start, end in zip(at, [*at[1:], len(runs)], strict=True):
-        yield int(runs["doc_id"][start]), pairs[start:end].tobytes()
-
-
-def _matches(parts: Iterator[bytes]) -> Iterator[tuple[int, bytes]]:
-    """The repeats among all windows of a bucket, as ``_marks``."""
-    runs, hashes = [], []
+    doc_ids, firsts = doc_ids[order], firsts[order]
+    at = _starts(doc_ids, firsts - np.arange(len(firsts)))
+    pairs = np.column_stack([firsts[at], np.diff(np.append(at, len(firsts)))]).astype("<u4")
+    docs = _starts(doc_ids[at])
+    for start, end in zip(docs, [*docs[1:], len(at)], strict=True):
+        yield int(doc_ids[at[start]]), pairs[start:end].tobytes()
+
+
+def _seeds(anchors: np.ndarray, at: np.ndarray, doc_ids: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The occurrences of anchors behind windows in document order."""
+    # Windows that were settled leave gaps.
+    begin = _starts(doc_ids, at, firsts - np.arange(len(firsts)))
+    seeds = np.empty(len(begin), _SEED)
+    seeds["anchor"], seeds["doc_id"], seeds["at"] = anchors[begin], doc_ids[begin], at[begin]
+    seeds["before"] = at[begin] - firsts[begin]
+    seeds["length"] = np.diff(np.append(begin, len(firsts)))
+    return seeds
+
+
+def _extended(parts: Iterator[bytes]) -> Iterator[tuple[int, bytes]]:
+    """The repeats around all anchors of a bucket that occur several times, as ``_marks``."""
+    seeds, hashes = [], []
     for data in parts:
-        end = 4 + int.from_bytes(data[:4], "little") * _RUN.itemsize
-        runs.append(np.frombuffer(data[4:end], _RUN))
+        end = 4 + int.from_bytes(data[:4], "little") * _SEED.itemsize
+        seeds.append(np.frombuffer(data[4:end], _SEED))
         hashes.append(np.frombuffer(data[end:], np.uint64))
-    runs, hashes = np.concatenate(runs), np.concatenate(hashes)
-    lengths = runs["length"].astype(np.int64)
+    seeds, hashes = np.concatenate(seeds), np.concatenate(hashes)
+    _, anchor, times = np.unique(seeds["anchor"], return_inverse=True, return_counts=True)
+    shared = times[anchor] > 1
+    hashes = hashes[np.repeat(shared, seeds["length"])]
+    seeds, anchor = seeds[shared], anchor[shared]
+    lengths = seeds["length"].astype(np.int64)
     inside = np.arange(len(hashes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    doc_ids, firsts = np.repeat(runs["doc_id"], lengths), np.repeat(runs["start"].astype(np.int64), lengths) + inside
-    again = repeats(hashes, doc_ids, firsts)
+    before = np.repeat(seeds["before"].astype(np.int64), lengths) - inside
+    firsts, doc_ids = np.repeat(seeds["at"].astype(np.int64), lengths) - before, np.repeat(seeds["doc_id"], lengths)
+    # Windows meet only around the same anchor and equally far before it.
+    place = (np.repeat(anchor, lengths) * WINDOW_WORDS + before).astype(np.uint64)
+    again = repeats(hashes ^ mix(place), doc_ids, firsts)
     return _marks(doc_ids[again], firsts[again])
 
 
@@ -126,23 +147,23 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for chunk in in_chunks(encoded, BATCH_BYTES):
             chunk.sort(key=lambda row: row[0])
             ids = np.array([doc_id for doc_id, _ in chunk], np.int64)
-            hashes, anchors, text, firsts = windows_of([data for _, data in chunk])
+            hashes, anchors, at, text, firsts = windows_of([data for _, data in chunk])
             doc_ids = ids[text]
             known = repeats(hashes, doc_ids, firsts)
             for doc_id, marks in _marks(doc_ids[known], firsts[known]):
                 yield -1 - doc_id % buckets, doc_id, marks  # settled: only passed on
-            hashes, doc_ids, firsts = hashes[~known], doc_ids[~known], firsts[~known]
-            bucket = (anchors[~known] % np.uint64(buckets)).astype(np.int32)
+            hashes, anchors, at, doc_ids, firsts = (c[~known] for c in (hashes, anchors, at, doc_ids, firsts))
+            bucket = (anchors % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
             for b in np.flatnonzero(np.diff(ends)).tolist():
                 own = order[ends[b] : ends[b + 1]]
-                runs = _runs(doc_ids[own], firsts[own])
-                yield b, None, len(runs).to_bytes(4, "little") + runs.tobytes() + hashes[own].tobytes()
+                seeds = _seeds(anchors[own], at[own], doc_ids[own], firsts[own])
+                yield b, None, len(seeds).to_bytes(4, "little") + seeds.tobytes() + hashes[own].tobytes()
 
-    def matched(given):
+    def extended(given):
         for bucket, rows in groupby(given, lambda row: row[0]):
-            yield from _matches(data for _, _, data in rows) if bucket >= 0 else (row[1:] for row in rows)
+            yield from _extended(data for _, _, data in rows) if bucket >= 0 else (row[1:] for row in rows)
 
     def cleaned(given):
         for doc_id, text, marks in given:
@@ -158,7 +179,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     size = lambda row: len(row[-1])
     parts = map_rows(rows, anchored, _PARTS, size).repartition(partitions, "bucket").sortWithinPartitions("bucket")
-    marks = map_rows(parts, matched, "doc_id long, data binary", size)
+    marks = map_rows(parts, extended, "doc_id long, data binary", size)
     by_doc = marks.groupBy("doc_id").agg(F.collect_list("data").alias("marks"))
     joined = rows.join(by_doc, "doc_id", "left").select("doc_id", "text", "marks")
     return map_rows(joined, cleaned, "doc_id long, n_words long, n_removed long, kept string", size)
