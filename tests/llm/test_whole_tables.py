@@ -1,11 +1,17 @@
 """Operators on whole small tables against plain Python versions that compare everything with everything."""
 
+import os
 import random
 import re
+import zlib
+from collections import defaultdict
+from hashlib import sha256
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from eventloom.llm import decontaminate, entries, substring_dedup
+from eventloom.llm import chat_trees, decontaminate, entries, substring_dedup, token_totals
 from eventloom.llm.texts import read_documents
 
 
@@ -104,3 +110,79 @@ def test_documents_meet_on_anchors_alone():
     line = [f"l{i}" for i in range(20)]
     hashes, anchors, at, _, firsts = substring_dedup.windows_of([" ".join(["a", *line]).encode(), " ".join(["b", "c", *line]).encode()])
     assert hashes[1] == hashes[4] and anchors[1] == anchors[4] and at[1] - firsts[1] == at[4] - firsts[4]
+
+
+def credentials(text):
+    """Kind, start and end of each credential of a known form."""
+    assign = r"""((?i:password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    found = [(m.start(), 0, m.end()) for m in re.finditer(assign, text) if len(m[2]) >= 6]
+    found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+    return sorted(found)
+
+
+def test_credentials_of_every_text(spark, tables_dir, texts):
+    rows = {r.doc_id: r for r in entries.secret_scan(spark, tables_dir).collect()}
+    assert rows.keys() == texts.keys()
+    total = 0
+    for doc_id, text in texts.items():
+        found = credentials(text)
+        spans = [f"{('assign', 'access', 'hex')[kind]}:{start}:{end}" for start, kind, end in found]
+        row = rows[doc_id]
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(kind == k for _, kind, _ in found) for k in range(3)]
+        assert row.base_sha256 == sha256(",".join(spans).encode()).hexdigest()
+        assert set(spans) <= set(row.spans.split(",")) | {""}
+        total += len(found)
+    assert total
+
+
+def test_token_file_holds_the_ids_of_the_tokenizers_library(spark, tables_dir, texts):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    start, expected = 0, []
+    for doc_id in sorted(texts):
+        ids = [*tokenizer.encode(texts[doc_id], add_special_tokens=False).ids, 2]
+        expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
+        start += len(ids)
+    assert sorted(map(tuple, entries.token_file_index(spark, tables_dir).collect())) == expected
+
+
+def test_equal_texts_of_the_whole_table(spark, tables_dir, texts):
+    groups = defaultdict(list)
+    for doc_id, text in texts.items():
+        groups[text].append(doc_id)
+    expected = [
+        (i, max(group), len(group), i == max(group), sha256(text.encode()).hexdigest()) for text, group in groups.items() for i in group
+    ]
+    assert len(groups) < len(texts)
+    assert sorted(map(tuple, entries.exact_duplicates(spark, tables_dir).collect())) == sorted(expected)
+
+
+def test_all_conversations_come_back(spark, tables_dir, tmp_path):
+    table = spark.read.parquet(f"{tables_dir}/conversations.parquet")
+    tokenizer = entries.tokenizer_file(spark, "byte_bpe_50k.json")
+    turns = defaultdict(list)
+    for r in sorted(table.collect(), key=lambda r: (r.conv_id, r.turn)):
+        turns[r.conv_id].append((r.role or "", r.text or ""))
+    whole = chat_trees.whole_conversations(table).checkpoint()
+    chat_trees.pack_conversations(whole, tokenizer).write.parquet(f"{tmp_path}/packs")
+    read = chat_trees.unpack_conversations(spark.read.parquet(f"{tmp_path}/packs"), tokenizer)
+    rows = whole.select("conv_id", "same").join(read, "same").collect()
+    assert {r.conv_id: [(t.role, t.text) for t in r.turns] for r in rows} == turns and len(rows) == len(turns)
+    assert all(r.learned == "".join(x for role, x in turns[r.conv_id] if role == "assistant") for r in rows)
+
+
+def test_totals_equal_a_recount_after_random_changes(spark, tmp_path):
+    draw, path, held = random.Random(8), f"{tmp_path}/totals", {}
+    table = lambda rows: spark.createDataFrame(rows, token_totals._COUNTS)
+    for batch in range(4):
+        new = [(100 * batch + i, draw.choice("ab"), draw.choice(["en", None]), "v", draw.randint(0, 9)) for i in range(30)]
+        gone = draw.sample(sorted(held), len(held) // 4)
+        changes = token_totals.inserted(table(new)).unionByName(token_totals.deleted(table([held.pop(i) for i in gone])))
+        for _ in range(2):  # a batch that is sent again changes nothing
+            token_totals.commit_batch(changes, path, str(batch))
+        held |= {row[0]: row for row in new}
+    totals = defaultdict(lambda: [0, 0])
+    for _, *key, n in held.values():
+        totals[tuple(key)][0] += 1
+        totals[tuple(key)][1] += n
+    assert {tuple(r)[:3]: list(r)[3:] for r in token_totals.token_totals(spark, path).collect()} == totals
