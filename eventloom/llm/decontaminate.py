@@ -31,18 +31,19 @@ def _words(df: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
     return rows.where(F.col(name).isNotNull()).select(name, words.alias("words"))
 
 
-def _runs(width: int | Column) -> Column:
+def _runs(width: int) -> Column:
     """A hash for each run of ``width`` words; null if there are fewer."""
-    width = F.lit(width) if isinstance(width, int) else width
-    starts = F.sequence(F.lit(1), F.size("words") - width + 1)
+    starts = F.sequence(F.lit(1), F.size("words") - (width - 1))
+    run = lambda i: F.xxhash64(*[F.element_at("words", (i + k).cast("int")) for k in range(width)])
     # Exploding null gives no row; a filter on the size would make Spark split every text twice.
-    return F.when(F.size("words") >= width, F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, width))))
+    return F.when(F.size("words") >= width, F.transform(starts, run))
 
 
 def sketched_items(benchmark: DataFrame) -> DataFrame:
-    """One row per ``item_id`` and ``shingle``, with ``n_shingles`` and whether the shingle is in the item's sketch."""
-    width = F.greatest(F.lit(1), F.least(F.size("words"), F.lit(SHINGLE_WORDS)))
-    shingles = _words(benchmark, "item_id", "text", "item_id").select("item_id", width.alias("width"), F.explode(_runs(width)).alias("shingle"))
+    """One row per ``item_id`` and ``shingle``, with its ``width``, ``n_shingles`` and whether it is in the item's sketch."""
+    width = F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("width")
+    widest = F.coalesce(*[_runs(n) for n in range(SHINGLE_WORDS, 0, -1)])
+    shingles = _words(benchmark, "item_id", "text", "item_id").select("item_id", width, F.explode(widest).alias("shingle"))
     of_item = Window.partitionBy("item_id")
     sized = shingles.distinct().withColumns(
         {"n_shingles": F.count(F.lit(1)).over(of_item), "rank": F.row_number().over(of_item.orderBy("shingle"))}
@@ -69,7 +70,9 @@ def leaked_items(
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
 
     def shingles(of: DataFrame) -> DataFrame:
-        runs = [F.coalesce(_runs(width), F.array().cast("array<bigint>")) for width in widths]
+        runs = [_runs(width) for width in widths]
+        if len(runs) > 1:  # a text may have enough words for some widths only
+            runs = [F.coalesce(run, F.array().cast("array<bigint>")) for run in runs]
         return _words(of, "doc_id", "text", "doc_id").select("doc_id", F.explode(F.concat(*runs)).alias("shingle"))
 
     candidates = (
