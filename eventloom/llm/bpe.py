@@ -27,7 +27,7 @@ LATIN_SPLIT = re.compile(
 # A space that does not simply lead a word.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 # Entries in a worker's memory, at about 250 bytes each; later ones are encoded every time.
-KEPT_PIECES = 600_000
+KEPT_PIECES = 250_000
 
 
 def byte_characters() -> list[str]:
@@ -106,12 +106,20 @@ def model_from_ranks(data: bytes) -> models.BPE:
     return models.BPE(vocab=vocab, merges=merges, ignore_merges=True, cache_capacity=0)
 
 
+def _pieces_of(text: str) -> list[str]:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return SPLIT.findall(text)
+    return LATIN_SPLIT.findall(text)
+
+
 class Encoder:
     """Encodes texts into ids, given as little-endian unsigned 32-bit integers in bytes."""
 
     def __init__(self, model: models.BPE, kept: int = KEPT_PIECES):
         self._pieces = _Kept(lambda piece: self._merge(piece), kept)
-        self._words = _Kept(lambda word: self._split(" " + word), kept)
+        self._words = _Kept(lambda word: self._word(" " + word), kept)
         self._model = model
 
     def encode(self, text: str) -> bytes:
@@ -121,12 +129,12 @@ class Encoder:
         first, *rest = text.split(" ")
         return self._split(first) + b"".join(map(self._words.__getitem__, rest))
 
+    def _word(self, text: str) -> bytes:
+        # Most words are a single piece, which is then kept with the word alone.
+        return self._merge(text) if len(_pieces_of(text)) == 1 else self._split(text)
+
     def _split(self, text: str) -> bytes:
-        try:
-            text.encode("latin-1")
-        except UnicodeEncodeError:
-            return b"".join(map(self._pieces.__getitem__, SPLIT.findall(text)))
-        return b"".join(map(self._pieces.__getitem__, LATIN_SPLIT.findall(text)))
+        return b"".join(map(self._pieces.__getitem__, _pieces_of(text)))
 
     def _merge(self, piece: str) -> bytes:
         ids = array("I", [t.id for t in self._model.tokenize(to_characters(piece.encode()))])
