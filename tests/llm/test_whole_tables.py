@@ -186,3 +186,14 @@ def test_totals_equal_a_recount_after_random_changes(spark, tmp_path):
         totals[tuple(key)][0] += 1
         totals[tuple(key)][1] += n
     assert {tuple(r)[:3]: list(r)[3:] for r in token_totals.token_totals(spark, path).collect()} == totals
+
+
+def test_toxicity_of_documents_whose_labels_were_held_out(spark, data_dir):
+    # The smaller tables have too few toxic labels to learn from.
+    tables = os.path.join(data_dir, "sf0.1")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where("toxic IS NOT NULL")
+    rows = entries.toxicity_scores(spark, tables).where("held_out").join(labels, "doc_id").collect()
+    toxic = np.array([r.score for r in rows if r.toxic])[:, None]
+    clean = np.array([r.score for r in rows if not r.toxic])
+    assert ((toxic > clean) + 0.5 * (toxic == clean)).mean() >= 0.9
+    assert np.mean([r.toxic for r in rows if r.predicted]) >= 0.9
