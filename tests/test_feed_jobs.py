@@ -8,7 +8,7 @@ from eventloom.operators import active_users
 from eventloom.plans.product_history import ProductHistory
 from eventloom.schemas import EVENT_SCHEMA
 from eventloom.streaming import runs
-from eventloom.streaming.jobs import session_window_stream
+from eventloom.streaming.jobs import distinct_stream, session_window_stream, start_append
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -56,6 +56,21 @@ def test_conversions_survive_a_restart(spark, tmp_path):
     assert follow() == follow()
 
 
+def test_state_has_no_more_parts_than_cores(spark, tmp_path):
+    events(spark, [(1, "view", 1, 7), (1, "view", 1, 7), (2, "view", 1, 7)]).write.parquet(f"{tmp_path}/feed")
+    feed = spark.readStream.schema(EVENT_SCHEMA).parquet(f"{tmp_path}/feed")
+    cores, parts = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    try:
+        query = start_append(distinct_stream(feed), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == cores
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 2
+
+
 def test_late_rows_correct_stored_intervals(spark, tmp_path):
     history = ProductHistory(spark, str(tmp_path))
     price = lambda h, p, value, **more: (h, "view", p, 1, {"price": value, **more})
