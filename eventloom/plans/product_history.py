@@ -2,8 +2,10 @@
 
 The job keeps two datasets. ``told`` holds what each loaded batch said about a product at an
 instant, which is what a late row needs to correct intervals that are already stored.
-``intervals`` holds one version of the intervals per batch; a batch recomputes only the
-products that it mentions. Loading a batch again replaces what it said with the same.
+``intervals`` holds one version of the intervals per batch. A batch recomputes only the
+products that it mentions, each from the first instant that it speaks of: the interval stored
+before that instant says what was known by then. Loading a batch again replaces what it said
+with the same.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,10 +42,14 @@ class ProductHistory:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def _told(self) -> DataFrame:
+    def _told_since(self, touched: DataFrame) -> DataFrame:
+        """What all batches said about the touched products from ``since`` on."""
+        first = touched.agg(F.min(F.unix_micros("since"))).first()[0]
         told = self.spark.read.option("basePath", f"{self.root}/told").parquet(f"{self.root}/told/batch=*")
-        merged = told.groupBy("product_id", "event_time")
-        return merged.agg(*[F.min(name).alias(name) for name in ATTRIBUTES])
+        if first is not None:
+            told = told.where(F.col("event_time") >= F.timestamp_micros(F.lit(first)))
+        recent = told.join(touched, "product_id").where("event_time >= since")
+        return recent.groupBy("product_id", "event_time").agg(*[F.min(name).alias(name) for name in ATTRIBUTES])
 
     def load(self, events: DataFrame, batch: int, previous: int | None) -> None:
         """Bring the history up to date with a numbered batch of events.
@@ -54,12 +60,18 @@ class ProductHistory:
         named = blank_to_null(events).withColumn("brand", normal_brand(F.col("brand")))
         told = known_at_instants(named, ["product_id"], "event_time", ATTRIBUTES)
         told.write.mode("overwrite").parquet(f"{self.root}/told/batch={batch}")
+        told = self.spark.read.parquet(f"{self.root}/told/batch={batch}")
         if previous is None:
-            intervals = validity_intervals(self._told())
+            intervals = validity_intervals(told)
         else:
-            touched = self.spark.read.parquet(f"{self.root}/told/batch={batch}").select("product_id").distinct()
-            others = self.read(previous).join(touched, "product_id", "left_anti")
-            intervals = others.unionByName(validity_intervals(self._told().join(touched, "product_id", "left_semi")))
+            touched = told.groupBy("product_id").agg(F.min("event_time").alias("since"))
+            stored = self.read(previous).join(touched, "product_id", "left")
+            # The interval that reaches into the changed time is computed again, from its start.
+            ended = F.col("since").isNull() | F.coalesce(F.col("valid_to") < F.col("since"), F.lit(False))
+            reaching = stored.where(~ended & (F.col("valid_from") < F.col("since")))
+            known = reaching.select("product_id", F.col("valid_from").alias("event_time"), *ATTRIBUTES)
+            changed = validity_intervals(known.unionByName(self._told_since(touched)))
+            intervals = stored.where(ended).drop("since").unionByName(changed)
         intervals.write.mode("overwrite").parquet(f"{self.root}/intervals/{batch}")
 
     def is_loaded(self, batch: int) -> bool:

@@ -1,11 +1,12 @@
 """Jobs that follow a feed over time: restarts, late rows, copies and borders. All events are made up."""
 
 from datetime import date, datetime, timedelta, timezone
+from random import Random
 
 from pyspark.sql import functions as F
 
 from eventloom.operators import active_users
-from eventloom.plans.product_history import ProductHistory
+from eventloom.plans.product_history import ProductHistory, validity_intervals
 from eventloom.schemas import EVENT_SCHEMA
 from eventloom.streaming import runs
 from eventloom.streaming.jobs import distinct_stream, session_window_stream, start_append
@@ -90,6 +91,19 @@ def test_late_rows_correct_stored_intervals(spark, tmp_path):
     assert history.read(1).where("product_id = 2").count() == 1 and history.is_loaded(1) and not history.is_loaded(2)
 
 
+def test_a_batch_reads_only_what_was_told_since_its_first_instant(spark, tmp_path):
+    history, chance = ProductHistory(spark, str(tmp_path)), Random(3)
+    for batch, hours in enumerate([(0, 60), (40, 70), (10, 70), (69, 80)]):
+        rows = [(chance.randint(*hours), "view", chance.randint(1, 6), 1, {"price": chance.choice([1.0, 2.0, None])}) for _ in range(60)]
+        history.load(events(spark, rows), batch, batch - 1 if batch else None)
+    told = spark.read.parquet(*[f"{tmp_path}/told/batch={batch}" for batch in range(4)])
+    whole = validity_intervals(told.groupBy("product_id", "event_time").agg(*[F.min(c).alias(c) for c in ("brand", "category_code", "price")]))
+    assert sorted(history.read(3).collect(), key=str) == sorted(whole.collect(), key=str)
+    touched = spark.createDataFrame([(1, at(50)), (2, at(60))], "product_id long, since timestamp")
+    recent = told.where("product_id = 1 AND event_time >= '2024-01-03 02:00' OR product_id = 2 AND event_time >= '2024-01-03 12:00'")
+    assert history._told_since(touched).count() == recent.select("product_id", "event_time").distinct().count()
+
+
 def test_active_users_stay_within_five_percent(spark):
     # Every user comes back every third day; the second week has no events.
     days = [d for d in range(40) if not 7 <= d < 14]
