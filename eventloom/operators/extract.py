@@ -52,6 +52,19 @@ def up_to_cutoff(df: DataFrame, run_date: date, time_col: str = "event_time") ->
     return df.where(F.col(time_col) <= F.lit(historic_cutoff(run_date)))
 
 
+# Partitions by time for each partition that the source is read in.
+PARTS_PER_SPLIT = 8
+
+
+def dealt_by_time(df: DataFrame) -> DataFrame:
+    """The rows with a range of time for each partition, as many as the source's size asks for.
+
+    Equal rows have equal times, so finding copies needs no further shuffle, nor does writing by
+    date, as a partition holds few dates. More rows make more partitions, not larger ones.
+    """
+    return df.repartitionByRange(PARTS_PER_SPLIT * max(1, df.rdd.getNumPartitions()), "event_time", "product_id")
+
+
 def daily_extract(feed: DataFrame, run_date: date) -> DataFrame:
     """Distinct rows of the day before ``run_date``, empty strings read as NULL.
 
@@ -62,5 +75,5 @@ def daily_extract(feed: DataFrame, run_date: date) -> DataFrame:
 
 
 def historic_extract(source: DataFrame, run_date: date) -> DataFrame:
-    """Distinct rows up to the historic cutoff, empty strings read as NULL."""
-    return source.transform(up_to_cutoff, run_date).transform(blank_to_null).distinct()
+    """Distinct rows up to the historic cutoff, empty strings read as NULL, dealt by time."""
+    return source.transform(up_to_cutoff, run_date).transform(blank_to_null).transform(dealt_by_time).distinct()

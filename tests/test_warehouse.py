@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from eventloom.operators.extract import dealt_by_time
 from eventloom.operators.merge import SchemaMismatch
 from eventloom.plans.daily import backfill_core, run_daily
 from eventloom.plans.historic import run_historic
@@ -185,3 +186,13 @@ def test_publish_reports_each_table(spark):
     assert replaced == {"core_data": ("replaced", 6)}
     with pytest.raises(ValueError):
         publish_tables(warehouse, staging, "upsert")
+
+
+def test_equal_rows_and_dates_meet_when_dealt_by_time(spark):
+    hours = F.timestamp_seconds(F.lit(1704067200) + 3600 * (F.col("id") % 240))
+    rows = spark.range(0, 2000, 1, 4).select(hours.alias("event_time"), (F.col("id") % 3).alias("product_id"))
+    dealt = dealt_by_time(rows)
+    assert dealt.rdd.getNumPartitions() > 8 and dealt.distinct().count() == 240
+    assert dealt.distinct()._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    dates = dealt.select(F.spark_partition_id().alias("part"), F.to_date("event_time").alias("day")).distinct()
+    assert max(r["count"] for r in dates.groupBy("part").count().collect()) <= 2
