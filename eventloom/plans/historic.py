@@ -22,14 +22,15 @@ def load_historic(warehouse: Warehouse, staging: Staging, tables: list[str] = PU
     """Replace each warehouse table with its staged counterpart; staged data stays.
 
     A missing staged table leaves its warehouse table unchanged. Replacing discards
-    whatever earlier daily loads added.
+    whatever earlier daily loads added. The historic extract is staged by time, so no table is
+    shuffled again.
     """
     written = {}
     for table in tables:
         batch = staging.read_if_present(table)
         if batch is None:
             continue
-        written[table] = warehouse.replace(table, batch).rows_added
+        written[table] = warehouse.replace(table, batch, by_time=True).rows_added
     return written
 
 

@@ -115,9 +115,11 @@ class Warehouse:
             return None
         return df.select(*self.schemas[table].fieldNames())
 
-    def _write(self, table: str, df: DataFrame, mode: str) -> int:
+    def _write(self, table: str, df: DataFrame, mode: str, by_time: bool = False) -> int:
         """Write rows and return how many were written, counted while writing.
 
+        ``by_time`` says that each partition of ``df`` holds few dates already.
+
         They are counted behind the last shuffle, so a map task that runs again after an
         executor is lost counts nothing twice.
         """
@@ -130,7 +132,8 @@ class Warehouse:
         if self.is_dated(table):
             # Rebalancing by date lets adaptive execution cut a busy date into several
             # files and merge quiet ones, instead of one file per date and task.
-            df = df.withColumn(DATE_PARTITION, utc_date(F.col("event_time"))).hint("rebalance", DATE_PARTITION)
+            df = df.withColumn(DATE_PARTITION, utc_date(F.col("event_time")))
+            df = df if by_time else df.hint("rebalance", DATE_PARTITION)
             df.observe(obs, rows).write.mode(mode).partitionBy(DATE_PARTITION).parquet(path)
         else:
             df.observe(obs, rows).write.mode(mode).parquet(path)
@@ -159,9 +162,12 @@ class Warehouse:
         """Add ``rows`` as they are to an existing table and return how many they were."""
         return self._write(table, rows, "append")
 
-    def replace(self, table: str, batch: DataFrame) -> LoadResult:
-        """Replace the table with ``batch``; earlier loads are discarded."""
-        return LoadResult(table, self._write(table, batch, "overwrite"), "replaced")
+    def replace(self, table: str, batch: DataFrame, by_time: bool = False) -> LoadResult:
+        """Replace the table with ``batch``; earlier loads are discarded.
+
+        A batch whose partitions hold few dates each (``by_time``) is written without a shuffle.
+        """
+        return LoadResult(table, self._write(table, batch, "overwrite", by_time), "replaced")
 
     def rebuild_ml(self, drop_nulls: bool = False) -> LoadResult:
         """Replace ``ml_data`` with the distinct, NaN-key-free rows of ``core_data``."""
