@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventloom.functions.dates import utc_date
+from eventloom.operators.extract import dealt_by_time
 from eventloom.operators.merge import DATE_PARTITION, align_columns, rows_not_stored
 from eventloom.operators.retention import is_expired
 from eventloom.operators.transforms import ml_dataset
@@ -174,7 +175,8 @@ class Warehouse:
         core = self.read(table="core_data")
         if core is None:
             return LoadResult(ML_TABLE, 0, "skipped")
-        return LoadResult(ML_TABLE, self._write(ML_TABLE, ml_dataset(core, drop_nulls), "overwrite"), "replaced")
+        # Dealt by time first, the rows need no shuffle to become distinct, nor to be written by date.
+        return LoadResult(ML_TABLE, self._write(ML_TABLE, ml_dataset(dealt_by_time(core), drop_nulls), "overwrite", by_time=True), "replaced")
 
     def count(self, table: str) -> int | None:
         df = self.read_stored(table)
