@@ -7,11 +7,12 @@ counted with joins and grouped sums; a session contributes each of its codes onc
 work per session is bounded by the number of codes, not by pairs of products.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions.categories import category_levels
 from eventloom.functions.predicates import blank_to_null, is_valid_price
+from eventloom.operators.extract import dealt_by
 
 # Weight of each kind of evidence in a product's vote.
 COVIEW_WEIGHT = 1.0
@@ -23,43 +24,32 @@ def _normal_brand(c: F.Column) -> F.Column:
     return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
-def _shares(df: DataFrame, key: str, weight: str) -> DataFrame:
-    """(product_id, code, share): each code's share of a product's votes of one kind."""
-    totals = df.groupBy(key).agg(F.sum(weight).alias("__total"))
-    return df.join(totals, key).withColumn("share", F.col(weight) / F.col("__total")).drop("__total", weight)
+def _shares(df: DataFrame, key: str) -> DataFrame:
+    """(key, code, share): each code's share of the products with one key."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key, "code").agg(F.count(F.lit(1)).cast("double").alias("products"))
+    totals = counts.groupBy(key).agg(F.sum("products").alias("total"))
+    return counts.join(totals, key).select(key, "code", (F.col("products") / F.col("total")).alias("share"))
 
 
-def known_product_codes(events: DataFrame) -> DataFrame:
-    """(product_id, code): each product's most frequent non-NULL category code."""
-    counts = (
-        events.where(F.col("product_id").isNotNull() & F.col("category_code").isNotNull())
-        .groupBy("product_id", "category_code")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return counts.groupBy("product_id").agg(
-        F.max_by("category_code", F.struct("n", "category_code")).alias("code")
-    )
-
-
-def _usual_brands(products: DataFrame) -> DataFrame:
-    """(product_id, brand): each product's most frequent brand, in normal form."""
-    return (
-        products.where(F.col("brand").isNotNull())
-        .groupBy("product_id", _normal_brand(F.col("brand")).alias("brand"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("product_id")
-        .agg(F.max_by("brand", F.struct("n", "brand")).alias("brand"))
-    )
+def product_facts(products: DataFrame) -> DataFrame:
+    """(product_id, code, brand, band, events): what is usual for each product.
 
-
-def _price_bands(products: DataFrame) -> DataFrame:
-    """(product_id, band): the power of two at or below each product's median price."""
-    return (
-        products.where(is_valid_price(F.col("price")) & (F.col("price") > 0))
-        .groupBy("product_id")
-        .agg(F.percentile_approx("price", 0.5).alias("median_price"))
-        .select("product_id", F.floor(F.log2("median_price")).cast("int").alias("band"))
-    )
+    The most frequent category code and brand in normal form, the power of two at or below
+    the median price, and the number of events. One pass counts the values of all three.
+    """
+    price = F.when(is_valid_price(F.col("price")) & (F.col("price") > 0), F.col("price"))
+    values = products.select("product_id", F.col("category_code").alias("code"), _normal_brand(F.col("brand")).alias("brand"), price.alias("price"))
+    counts = values.groupingSets(
+        [["product_id"], ["product_id", "code"], ["product_id", "brand"], ["product_id", "price"]], "product_id", "code", "brand", "price"
+    ).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("kind"))
+    priced = F.when(F.col("price").isNotNull(), F.col("n"))
+    own = Window.partitionBy("product_id")
+    counts = counts.withColumns({"up_to": F.sum(priced).over(own.orderBy("price")), "priced": F.sum(priced).over(own)})
+    usual = [F.max_by(c, F.when(F.col(c).isNotNull(), F.struct("n", c))).alias(c) for c in ("code", "brand")]
+    median = F.min(F.when(F.col("price").isNotNull() & (2 * F.col("up_to") >= F.col("priced")), F.col("price")))
+    # Without a code, brand and price in its key, a row counts all events of the product.
+    events = F.max(F.when(F.col("kind") == 7, F.col("n")))
+    return counts.groupBy("product_id").agg(*usual, F.floor(F.log2(median)).cast("int").alias("band"), events.alias("events"))
 
 
 def infer_missing_categories(events: DataFrame) -> DataFrame:
@@ -71,42 +61,31 @@ def infer_missing_categories(events: DataFrame) -> DataFrame:
     a row per product and one per product viewed in a session, is saved once and read from there.
     """
     products = blank_to_null(events).where(F.col("product_id").isNotNull())
-    facts = (
-        products.select("product_id").distinct()
-        .join(known_product_codes(products), "product_id", "left")
-        .join(_usual_brands(products), "product_id", "left")
-        .join(_price_bands(products), "product_id", "left")
-        .checkpoint()
-    )
+    facts = product_facts(products).checkpoint()
     known = facts.where(F.col("code").isNotNull())
     unknown = facts.where(F.col("code").isNull())
+    size = facts.agg(F.coalesce(F.sum("events"), F.lit(0))).first()[0]
 
-    views = products.where(
+    viewed = products.where(
         F.coalesce(F.col("event_type") == F.lit("view"), F.lit(False)) & F.col("user_session").isNotNull()
-    ).select("user_session", "product_id").distinct().join(facts.select("product_id", "code"), "product_id").checkpoint()
-    session_codes = views.where(F.col("code").isNotNull()).select("user_session", "code").distinct()
-    unknown_views = views.where(F.col("code").isNull()).select("user_session", "product_id")
-    coview = (
-        unknown_views.join(session_codes, "user_session")
-        .groupBy("product_id", "code")
-        .agg(F.count(F.lit(1)).cast("double").alias("votes"))
-    )
-    coview_sessions = unknown_views.groupBy("product_id").agg(F.count(F.lit(1)).alias("coview_sessions"))
+    ).select("user_session", "product_id")
+    views = dealt_by(viewed, size, "product_id").distinct().join(facts.select("product_id", "code"), "product_id").checkpoint()
+    by_session = dealt_by(views, size, "user_session")
+    session_codes = by_session.where(F.col("code").isNotNull()).select("user_session", "code").distinct()
+    unknown_views = by_session.where(F.col("code").isNull()).select("user_session", "product_id")
+    coview = unknown_views.join(session_codes, "user_session").select("product_id", "code", F.lit(1.0).alias("coview"))
+    coview_sessions = views.where(F.col("code").isNull()).groupBy("product_id").agg(F.count(F.lit(1)).alias("coview_sessions"))
 
     def votes_by(key: str) -> DataFrame:
-        counts = known.where(F.col(key).isNotNull()).groupBy(key, "code").agg(F.count(F.lit(1)).cast("double").alias("votes"))
-        return unknown.select("product_id", key).join(_shares(counts, key, "votes"), key).select("product_id", "code", "share")
-
-    brand_votes, band_votes = votes_by("brand"), votes_by("band")
-
-    votes = (
-        _shares(coview, "product_id", "votes").withColumn("share", F.col("share") * F.lit(COVIEW_WEIGHT))
-        .unionByName(brand_votes.withColumn("share", F.col("share") * F.lit(BRAND_WEIGHT)))
-        .unionByName(band_votes.withColumn("share", F.col("share") * F.lit(PRICE_WEIGHT)))
-        .groupBy("product_id", "code")
-        .agg(F.sum("share").alias("score"))
-    )
-    best = votes.groupBy("product_id").agg(
+        return unknown.select("product_id", key).join(_shares(known, key), key).select("product_id", "code", F.col("share").alias(key))
+
+    cast = coview.unionByName(votes_by("brand"), True).unionByName(votes_by("band"), True)
+    # A product has one share of each code by its brand and one by its price.
+    votes = dealt_by(cast, size, "product_id").groupBy("product_id", "code").agg(*[F.sum(c).alias(c) for c in ("coview", "brand", "band")])
+    coview_share = F.col("coview") / F.sum("coview").over(Window.partitionBy("product_id"))
+    weighted = [(coview_share, COVIEW_WEIGHT), (F.col("brand"), BRAND_WEIGHT), (F.col("band"), PRICE_WEIGHT)]
+    score = sum((F.coalesce(share, F.lit(0.0)) * F.lit(weight) for share, weight in weighted), F.lit(0.0))
+    best = votes.select("product_id", "code", score.alias("score")).groupBy("product_id").agg(
         F.max_by("code", F.struct("score", "code")).alias("predicted_code"),
         F.max("score").alias("best"),
         F.sum("score").alias("total"),

@@ -65,6 +65,19 @@ def dealt_by_time(df: DataFrame) -> DataFrame:
     return df.repartitionByRange(PARTS_PER_SPLIT * max(1, df.rdd.getNumPartitions()), "event_time", "product_id")
 
 
+# Rows for each partition that rows are dealt into by keys.
+ROWS_PER_PART = 1_200_000
+
+
+def dealt_by(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """The rows dealt by ``keys``, with a partition for each ``ROWS_PER_PART`` of ``rows`` rows and one for each core at least.
+
+    More rows make more partitions, not larger ones. Nothing is collected before the shuffle, so reading a large file takes no memory for its rows.
+    Grouping by the keys, or by more columns than these, needs no further shuffle.
+    """
+    return df.repartition(max(-(-rows // ROWS_PER_PART), df.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def daily_extract(feed: DataFrame, run_date: date) -> DataFrame:
     """Distinct rows of the day before ``run_date``, empty strings read as NULL.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.predicates import blank_to_null
 from eventloom.operators import active_users, analytics, approx, browsing, category_inference, graph, itemsets, journeys, learning, quality
+from eventloom.operators.extract import dealt_by
 from eventloom.operators.transforms import core_events
 from eventloom.plans.etl import RUN_DATE
 from eventloom.plans.workspace import ensure_utc, new_run_dir
@@ -23,7 +24,8 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _distinct_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _history(spark, tables_dir).distinct()
+    history = _history(spark, tables_dir)
+    return dealt_by(history, history.count(), "user_id", "user_session").distinct()
 
 
 def daily_sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:

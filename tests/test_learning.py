@@ -10,7 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventloom.operators import category_inference, learning
+from eventloom.operators import category_inference, extract, learning
 from eventloom.sources.tables import read_table
 
 
@@ -187,3 +187,21 @@ def test_category_inference_matches_brute_force(spark):
     got = {r.product_id: r.predicted_code for r in category_inference.infer_missing_categories(df).collect()}
     assert got == brute_force_votes(rows)
     assert got[2] == "home.lamp" and got[7] == "garden.hose" and got[8] is None
+
+
+def test_more_rows_are_dealt_into_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(extract, "ROWS_PER_PART", 10)
+    rows = spark.range(2000).select((F.col("id") % 1000).alias("user_id"), F.lit("s").alias("user_session"))
+    dealt = extract.dealt_by(rows, 2000, "user_id")
+    assert dealt.rdd.getNumPartitions() == 200 and dealt.distinct().count() == 1000
+    assert dealt.distinct()._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_facts_of_products_are_their_usual_values(spark):
+    from eventloom.schemas import EVENT_SCHEMA
+
+    # Made-up rows: (product, code, brand, price).
+    raw = [(1, "a.b", "Acme ", 3.0), (1, "a.c", "acme", 4.0), (1, None, "Zed", 70.0), (1, None, None, 90.0), (1, "a.c", None, -1.0), (2, None, None, None)]
+    rows = [(None, "view", p, None, c, b, price, None, None) for p, c, b, price in raw]
+    facts = category_inference.product_facts(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()
+    assert sorted(tuple(r) for r in facts) == [(1, "a.c", "acme", 2, 5), (2, None, None, None, 1)]
