@@ -38,18 +38,27 @@ def user_features(events: DataFrame, category_slots: int = 32) -> DataFrame:
         "user_id", "user_session", "product_id", "event_type", "price", "event_time",
         F.pmod(F.xxhash64(category_levels(F.col("category_code"))[0]), F.lit(category_slots)).alias("slot"),
     )
-    aggs = [
+    sums = [
         F.count(F.lit(1)).cast("double").alias("events"),
-        F.count_distinct("user_session").cast("double").alias("sessions"),
-        F.count_distinct("product_id").cast("double").alias("products"),
         _count_if(_is("view")).alias("views"),
         _count_if(_is("cart")).alias("carts"),
         _count_if(_is("purchase")).alias("purchases"),
         F.coalesce(F.sum(F.when(_is("purchase") & is_valid_price(F.col("price")), F.col("price"))), F.lit(0.0)).alias("spend"),
-        F.count_distinct(utc_date(F.col("event_time"))).cast("double").alias("active_days"),
     ]
-    aggs += [_count_if(F.col("slot") == i).alias(f"cat_{i}") for i in range(category_slots)]
-    features = rows.groupBy("user_id").agg(*aggs)
+    slots = [f"cat_{i}" for i in range(category_slots)]
+    sums += [_count_if(F.col("slot") == i).alias(c) for i, c in enumerate(slots)]
+    # Sums per session first: counting distinct values beside them would copy each row for each kind of value.
+    totals = rows.groupBy("user_id", "user_session").agg(*sums).groupBy("user_id").agg(
+        F.count("user_session").cast("double").alias("sessions"),
+        *[F.sum(c).alias(c) for c in ["events", "views", "carts", "purchases", "spend", *slots]],
+    )
+    distinct = rows.groupBy("user_id").agg(
+        F.count_distinct("product_id").cast("double").alias("products"),
+        F.count_distinct(utc_date(F.col("event_time"))).cast("double").alias("active_days"),
+    )
+    features = totals.join(distinct, "user_id").select(
+        "user_id", "events", "sessions", "products", "views", "carts", "purchases", "spend", "active_days", *slots
+    )
     features = features.withColumns({f"cat_{i}": F.col(f"cat_{i}") / F.col("events") for i in range(category_slots)})
     for c in ["events", "sessions", "products", "views", "carts", "purchases", "spend", "active_days"]:
         features = features.withColumn(f"log_{c}", F.log1p(F.greatest(F.col(c), F.lit(0.0))))

@@ -205,3 +205,16 @@ def test_facts_of_products_are_their_usual_values(spark):
     rows = [(None, "view", p, None, c, b, price, None, None) for p, c, b, price in raw]
     facts = category_inference.product_facts(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()
     assert sorted(tuple(r) for r in facts) == [(1, "a.c", "acme", 2, 5), (2, None, None, None, 1)]
+
+
+def test_counting_distinct_values_copies_no_sums(spark):
+    from eventloom.schemas import EVENT_SCHEMA
+
+    # Made-up rows: (user, session, product, day).
+    raw = [(1, "s", 1, 1), (1, "s", 2, 1), (1, None, 1, 2), (1, "t", None, None), (2, None, None, None)]
+    rows = [(d and datetime(2024, 1, d, tzinfo=timezone.utc), "view", p, None, "a.b", None, 1.0, u, s) for u, s, p, d in raw]
+    features = learning.user_features(spark.createDataFrame(rows, EVENT_SCHEMA))
+    counts = features.select("user_id", "events", "sessions", "products", "active_days").collect()
+    assert sorted(tuple(r) for r in counts) == [(1, 4, 2, 2, 2), (2, 1, 0, 0, 0)]
+    copies = [x for x in features._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in x]
+    assert copies and not any("slot" in x or "price" in x for x in copies)
