@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventloom.functions.categories import category_levels
 from eventloom.functions.dates import utc_date
 from eventloom.functions.predicates import is_valid_price
+from eventloom.operators.extract import dealt_by
 from eventloom.operators.sequence import with_running_count
 
 
@@ -214,15 +215,18 @@ def _logistic_score(model) -> F.Column:
 FEEDBACK_WEIGHTS = {"view": 1.0, "cart": 3.0, "remove_from_cart": 0.0, "purchase": 5.0}
 
 
-def implicit_feedback(events: DataFrame) -> DataFrame:
-    """(user_id, product_id, strength): weighted view, cart and purchase counts."""
+def implicit_feedback(events: DataFrame, times: str | None = None) -> DataFrame:
+    """(user_id, product_id, strength): weighted view, cart and purchase counts.
+
+    ``times`` names a column that says how many events a row stands for.
+    """
     weight = F.lit(0.0)
     for event_type, w in FEEDBACK_WEIGHTS.items():
         weight = F.when(_is(event_type), F.lit(w)).otherwise(weight)
     return (
         events.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
         .groupBy("user_id", "product_id")
-        .agg(F.sum(weight).alias("strength"))
+        .agg(F.sum(weight if times is None else weight * F.col(times)).alias("strength"))
         .where(F.col("strength") > 0)
     )
 
@@ -239,38 +243,49 @@ def recommend_products(events: DataFrame, k: int = 10) -> DataFrame:
     product's score is its popularity, times how much more often than others the user picks
     its category. Returns ``user_id``, ``rank`` (1 is the best), ``product_id`` and ``score``.
     """
-    feedback = implicit_feedback(events).checkpoint()
     category = F.coalesce(category_levels(F.col("category_code"))[0], F.lit(""))
-    categories = events.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.mode(category, True).alias("category"))
+    kinds = events.where(F.col("product_id").isNotNull()).groupBy("user_id", "product_id", "event_type", category.alias("category"))
+    counts = kinds.agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    feedback = implicit_feedback(counts, "n")
+    # The most frequent category, of equally frequent ones the first.
+    categories = counts.groupBy("product_id", "category").agg(F.sum("n").alias("n")).groupBy("product_id").agg(
+        F.min_by("category", F.struct(-F.col("n"), "category")).alias("category")
+    )
     products = (
         feedback.groupBy("product_id").agg(F.sum("strength").alias("popularity")).join(categories, "product_id").checkpoint()
     )
     best_first = [F.col("popularity").desc(), F.col("product_id")]
-    in_category = products.withColumn("n", F.row_number().over(Window.partitionBy("category").orderBy(*best_first)))
-    in_category = in_category.where(F.col("n") <= k).drop("n")
     # At most k rows.
-    overall = [F.struct(*[F.lit(r[c]).alias(c) for c in products.columns]) for r in products.orderBy(*best_first).limit(k).collect()]
+    overall = products.orderBy(*best_first).limit(k).collect()
     if not overall:
         return events.sparkSession.createDataFrame([], "user_id long, rank int, product_id long, score double")
+    shares = products.groupBy("category").agg(F.sum("popularity").alias("weight"))
+    total = products.agg(F.sum("popularity")).first()[0]
+    # The best products of all are also among the best of their categories.
+    best = (
+        products.withColumn("n", F.row_number().over(Window.partitionBy("category").orderBy(*best_first)))
+        .where(F.col("n") <= k)
+        .join(shares, "category")
+        .select("category", "product_id", "popularity", "weight", F.col("product_id").isin([r.product_id for r in overall]).alias("overall"))
+    )
 
     tastes = feedback.join(products.select("product_id", "category"), "product_id").groupBy("user_id", "category").agg(
         F.sum("strength").alias("taste")
     ).checkpoint()
-    users = tastes.groupBy("user_id").agg(F.sum("taste").alias("all_taste"))
-    shares = products.groupBy("category").agg(F.sum("popularity").alias("weight"))
-    total = products.agg(F.sum("popularity")).first()[0]
-
-    popular = users.select("user_id", F.inline(F.array(*overall)))
-    own = tastes.select("user_id", "category").join(in_category, "category").select(popular.columns)
+    # Each taste brings up to k candidates. With a user's tastes in one row, they are ranked where they are made.
+    users = dealt_by(tastes, k * tastes.count(), "user_id").groupBy("user_id").agg(
+        F.sum("taste").alias("all_taste"), F.map_from_entries(F.collect_list(F.struct("category", "taste"))).alias("tastes")
+    )
+    touched = F.array_union(F.map_keys("tastes"), F.array(*[F.lit(c) for c in sorted({r.category for r in overall})]))
+    candidates = (
+        users.select("user_id", "all_taste", "tastes", F.explode(touched).alias("category"))
+        .withColumn("taste", F.try_element_at("tastes", F.col("category")))
+        .join(F.broadcast(best), "category")  # k rows per main category
+        .where(F.col("taste").isNotNull() | F.col("overall"))
+    )
     share = F.col("weight") / F.lit(total)
     lift = (F.coalesce("taste", F.lit(0.0)) + F.lit(PRIOR_EVENTS) * share) / (F.col("all_taste") + F.lit(PRIOR_EVENTS)) / share
-    scored = (
-        popular.unionByName(own).distinct()
-        .join(users, "user_id")
-        .join(tastes, ["user_id", "category"], "left")
-        .join(shares, "category")
-        .select("user_id", "product_id", (F.col("popularity") * lift).alias("score"))
-    )
+    scored = candidates.select("user_id", "product_id", (F.col("popularity") * lift).alias("score"))
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "product_id")
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("user_id", "rank", "product_id", "score")

@@ -218,3 +218,18 @@ def test_counting_distinct_values_copies_no_sums(spark):
     assert sorted(tuple(r) for r in counts) == [(1, 4, 2, 2, 2), (2, 1, 0, 0, 0)]
     copies = [x for x in features._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in x]
     assert copies and not any("slot" in x or "price" in x for x in copies)
+
+
+def test_recommendations_are_ranked_where_they_are_made(spark):
+    from eventloom.schemas import EVENT_SCHEMA
+
+    # Made-up rows: (user, product, category, event type).
+    raw = [(1, 1, "a.b", "view"), (1, 1, "a.b", "view"), (1, 2, "a.c", "cart"), (2, 3, "d.e", "purchase"), (2, 4, None, "view"), (None, 4, "d.e", "view")]
+    rows = [(None, e, p, None, c, None, None, u, None) for u, p, c, e in raw]
+    events = spark.createDataFrame(rows, EVENT_SCHEMA)
+    counts = events.groupBy("user_id", "product_id", "event_type").agg(F.count(F.lit(1)).alias("n"))
+    assert sorted(learning.implicit_feedback(counts, "n").collect()) == sorted(learning.implicit_feedback(events).collect())
+    recs = learning.recommend_products(events, k=2)
+    assert recs._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(user_id") == 1
+    # Worked out by hand: a cart and views by one user weigh less than a purchase by another.
+    assert sorted((r.user_id, r["rank"], r.product_id) for r in recs.collect()) == [(1, 1, 3), (1, 2, 2), (2, 1, 3), (2, 2, 2)]
